@@ -128,3 +128,63 @@ def sampled_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and nulls per column of the ~40 MiB sample, written as a table."""
     out = profiling.schema_profile(sampled_records(spark, folder), with_rows=True)
     return write_table(out, work_path(spark, "sampled_profile"))
+
+
+# Columns of student_records with their SQL type names, in schema order.
+RECORD_COLUMNS = (
+    ("record_id", "bigint"), ("student_id", "string"), ("school_code", "string"), ("term", "string"),
+    ("Gender", "string"), ("Race", "string"), ("ParentalEducation", "string"), ("SchoolType", "string"),
+    ("Locale", "string"), ("Age", "int"), ("Grade", "int"), ("SES_Quartile", "int"),
+    ("TestScore_Math", "double"), ("TestScore_Reading", "double"), ("TestScore_Science", "double"),
+    ("AttendanceRate", "double"), ("StudyHours", "double"), ("FreeTime", "int"), ("GoOut", "int"),
+    ("InternetAccess", "int"), ("Extracurricular", "int"), ("PartTimeJob", "int"), ("ParentSupport", "int"),
+    ("Romantic", "int"), ("GPA", "double"), ("loaded_at", "timestamp"),
+)
+
+NULL_COUNTS_SQL = "SELECT " + ", ".join(
+    f"count(*) FILTER (WHERE {c} IS NULL)::BIGINT AS {c}" for c, _ in RECORD_COLUMNS) + " FROM student_records"
+
+
+def _profile_sql(source: str, with_rows: bool) -> str:
+    rows = ", (SELECT count(*) FROM src)::BIGINT AS n_rows" if with_rows else ""
+    parts = [
+        f"SELECT {i + 1}::INTEGER AS position, '{c}' AS \"column\", '{t}' AS data_type{rows}, "
+        f"(SELECT count(*) FROM src WHERE {c} IS NULL)::BIGINT AS null_count"
+        for i, (c, t) in enumerate(RECORD_COLUMNS)
+    ]
+    return f"WITH src AS ({source})\n" + "\nUNION ALL\n".join(parts)
+
+
+SCHEMA_PROFILE_SQL = _profile_sql("SELECT * FROM student_records", with_rows=False)
+
+NULL_COUNTS_BY_SCHOOL_SQL = "WITH wide AS (SELECT school_code, count(*) AS n_rows, " + ", ".join(
+    f"count(*) FILTER (WHERE {c} IS NULL) AS {c}" for c in STUDY_INPUT_COLUMNS
+) + " FROM student_records GROUP BY school_code)\n" + "\nUNION ALL\n".join(
+    f"SELECT school_code, '{c}' AS \"column\", n_rows::BIGINT AS n_rows, {c}::BIGINT AS n_null FROM wide"
+    for c in STUDY_INPUT_COLUMNS
+)
+
+SAMPLE_SOURCE_SQL = """
+SELECT r.* FROM student_records r,
+  (SELECT CASE WHEN coalesce(sum(size_bytes), 0) <= 0 THEN 1e0
+               ELSE least(40 * 1048576e0 / sum(size_bytes), 1e0) END AS f FROM csv_files) s
+WHERE ('0x' || substr(md5('sample:7:' || r.record_id), 1, 8))::BIGINT / 4294967296e0 < s.f
+"""
+
+SAMPLE_TO_SIZE_SQL = f"SELECT record_id, school_code, GPA, loaded_at FROM ({SAMPLE_SOURCE_SQL})"
+
+SAMPLED_PROFILE_SQL = "SELECT position, \"column\", data_type, n_rows, null_count FROM (" + _profile_sql(
+    SAMPLE_SOURCE_SQL, with_rows=True) + ")"
+
+DATASET_SIZE_PLAN_SQL = f"""
+WITH args AS ({RUN_ARGUMENTS_SQL}),
+ok AS (SELECT run_id, resolved_path AS p FROM args WHERE status = 'ok'),
+m AS (
+  SELECT ok.run_id, count(f.file_id)::BIGINT AS n_files, coalesce(sum(f.size_bytes), 0)::BIGINT AS size_bytes
+  FROM ok LEFT JOIN csv_files f ON f.path = ok.p OR starts_with(f.path, ok.p || '/')
+  GROUP BY ok.run_id
+)
+SELECT run_id, n_files, size_bytes,
+       CASE WHEN size_bytes = 0 THEN 1e0 ELSE least(40 * 1048576e0 / size_bytes, 1e0) END AS fraction
+FROM m
+"""
