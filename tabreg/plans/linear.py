@@ -89,9 +89,11 @@ def metrics_by_school(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     """Ten largest ridge coefficients in per-standard-deviation units, named."""
-    fitted = ridge(spark, folder)
-    sd = feat.stage_of(complete_features(spark, folder, 2).features, feat.StandardScalerModel).std.toArray()
-    scaled = [float(b) * float(s) for b, s in zip(fitted.model.coefficients.toArray(), sd)]
+    fitted = complete_features(spark, folder, 2)
+    data = fitted.features.transform(fitted.rows)
+    model = models.fit_linear(data, features=feat.RAW, label=STUDY.label)
+    sd = fitted.scaler().std.toArray()
+    scaled = [float(b) * float(s) for b, s in zip(model.coefficients.toArray(), sd)]
     return rank_coefficients(spark, scaled, fitted.names, k=10)
 
 

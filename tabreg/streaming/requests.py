@@ -57,12 +57,24 @@ def score(batch: DataFrame, chain: PipelineModel, required: Sequence[str]) -> Da
     return scored.unionByName(unscored)
 
 
+def score_writer(out: str, chain: PipelineModel, required: Sequence[str]):
+    """foreachBatch sink: the batch is read twice (scored and unscored rows), so it is persisted."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            score(batch, chain, required).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+
+    return write
+
+
 def run_scoring(spark: SparkSession, stream: DataFrame, chain: PipelineModel, required: Sequence[str],
                 out: str, checkpoint: str) -> DataFrame:
     """Score every distinct request once and return the written predictions."""
     use_scalable_state(spark)
-    sink = batch_writer(out, lambda b, _: score(b, chain, required))
-    run_to_end(first_deliveries(stream), sink, checkpoint, output_mode="append")
+    run_to_end(first_deliveries(stream), score_writer(out, chain, required), checkpoint, output_mode="append")
     rows = read_batches(spark, out, "request_id bigint, student_id string, sent_at timestamp, prediction double")
     return rows.drop("batch_id")
 
@@ -130,7 +142,7 @@ def drift(train_levels: DataFrame, stream_levels: DataFrame) -> DataFrame:
         F.coalesce("s.n_stream", F.lit(0)).cast("bigint").alias("n_stream"),
         F.col("t.code").alias("tcode"),
     )
-    out = both.join(F.broadcast(k), "column", "left")
+    out = both.join(F.broadcast(k), "column", "left").where((F.col("n_train") > 0) | (F.col("n_stream") > 0))
     return out.select(
         "column", "value", "n_train", "n_stream",
         F.coalesce("tcode", "k").cast("int").alias("code"),

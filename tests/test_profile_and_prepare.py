@@ -17,5 +17,5 @@ EXACT = [
 
 
 @pytest.mark.parametrize("query,sql,key", EXACT, ids=[q.__name__ for q, _, _ in EXACT])
-def test_matches_reference_sql(spark, sf001, query, sql, key):
+def test_matches_result_sql(spark, sf001, query, sql, key):
     assert_same_rows(query(spark, sf001), sql_frame(sf001, sql), key=key)

@@ -52,6 +52,7 @@ def test_sample_size_within_bound(spark, sf001):
 def test_run_arguments_fallbacks(spark):
     from tabreg.sources.runs import run_arguments
 
+    # Made-up run requests for the test, one per argument rule.
     rows = [(1, "u1", None, None, None), (2, "u1", "input/x/", " 13 ", "9"), (3, "u1", "/abs", "-1", "2"),
             (4, "u1", "hdfs:///a", "abc", "1"), (5, "u1", "d", "4294967296", " 3"), (6, "u1", "d", "", "1"),
             (7, "u1", "d", "3.5", "1"), (8, "u1", "d", "7", "two")]
