@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tabreg.functions.derive import add_study_features
 from tabreg.functions.predicates import all_present
 from tabreg.operators.sampling import assign_folds, train_test_split
+from tabreg.operators.tuning import spread
 from tabreg.sources.tables import read_table
 from tabreg.spec import STUDY
 
@@ -29,12 +30,17 @@ def complete(df: DataFrame) -> DataFrame:
 
 
 def complete_records(spark: SparkSession, folder: str) -> DataFrame:
-    return complete(add_study_features(records(spark, folder)))
+    """Complete records, spread over the cores first when the input has fewer partitions.
+
+    Model fits make several passes over these rows; a single-file input
+    would otherwise run every pass as one task.
+    """
+    return spread(complete(add_study_features(records(spark, folder))), STUDY.key)
 
 
 def complete_split(spark: SparkSession, folder: str, seed: int = 7) -> tuple[DataFrame, DataFrame]:
     """Complete train and test rows under the seeded split."""
-    rows = complete(prepared(spark, folder, seed))
+    rows = spread(complete(prepared(spark, folder, seed)), STUDY.key)
     return rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
 
 

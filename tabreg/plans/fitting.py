@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import PCAModel, StandardScalerModel
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,8 +66,12 @@ def choose_k(shares: list[float], target: float = PCA_TARGET) -> tuple[int, floa
     return len(shares), total
 
 
-def fit_chain(train: DataFrame, mode: int) -> PipelineModel:
-    """Feature chain of a mode fitted on ``train``; mode 3 picks k on the same rows."""
+def fit_chain(train: DataFrame, mode: int, pca_k: int | None = None) -> PipelineModel:
+    """Feature chain of a mode fitted on ``train``.
+
+    In mode 3 the number of components is ``pca_k`` when given, else the
+    smallest k keeping 95% of the variance of these rows.
+    """
     from pyspark.ml.feature import PCA
 
     if mode < 3:
@@ -74,15 +80,37 @@ def fit_chain(train: DataFrame, mode: int) -> PipelineModel:
     width = len(feat.feature_names(scaled_chain, STUDY))
     scaled = scaled_chain.transform(train).select(feat.SCALED).persist()
     try:
-        k, _ = choose_k(explained_variance(scaled, width))
-        pca = PCA(k=k, inputCol=feat.SCALED, outputCol=feat.PROJECTED).fit(scaled)
+        k = pca_k if pca_k is not None else choose_k(explained_variance(scaled, width))[0]
+        pca = PCA(k=min(k, width), inputCol=feat.SCALED, outputCol=feat.PROJECTED).fit(scaled)
     finally:
         scaled.unpersist()
     return PipelineModel(scaled_chain.stages + [pca])
 
 
+def pca_k_of(chain: PipelineModel) -> int | None:
+    model = feat.stage_of(chain, PCAModel)
+    return None if model is None else model.getK()
+
+
+@contextmanager
+def persisted(df: DataFrame):
+    """Keep ``df`` cached (memory, spilling to disk) while several fitting passes read it.
+
+    An enclosing block that already cached ``df`` keeps ownership of it.
+    """
+    if df.is_cached:
+        yield df
+        return
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 def fit_features_on(rows: DataFrame, mode: int = 1) -> Fitted:
-    return Fitted(rows, fit_chain(rows, mode), mode=mode)
+    with persisted(rows):
+        return Fitted(rows, fit_chain(rows, mode), mode=mode)
 
 
 def complete_features(spark: SparkSession, folder: str, mode: int = 1) -> Fitted:
@@ -93,9 +121,11 @@ def complete_features(spark: SparkSession, folder: str, mode: int = 1) -> Fitted
 
 def ridge(spark: SparkSession, folder: str, mode: int = 1) -> Fitted:
     """The study's ridge (penalty 0.1) fitted on all complete records."""
-    fitted = complete_features(spark, folder, mode)
-    data = fitted.features.transform(fitted.rows)
-    fitted.model = models.fit_linear(data, features=fitted.vector, label=STUDY.label)
+    rows = complete_records(spark, folder)
+    with persisted(rows):
+        fitted = Fitted(rows, fit_chain(rows, mode), mode=mode)
+        data = fitted.features.transform(fitted.rows)
+        fitted.model = models.fit_linear(data, features=fitted.vector, label=STUDY.label)
     return fitted
 
 

@@ -12,8 +12,8 @@ from tabreg.operators import features as feat
 from tabreg.operators import models
 from tabreg.operators.evaluation import metric_columns, regression_metrics
 from tabreg.operators.explain import top_coefficients as rank_coefficients
-from tabreg.plans.data import records
-from tabreg.plans.fitting import coefficient_rows, complete_features, in_sample, ridge
+from tabreg.plans.data import complete_records, records
+from tabreg.plans.fitting import coefficient_rows, complete_features, fit_features_on, in_sample, persisted, ridge
 from tabreg.session import work_path
 from tabreg.sources.tables import write_table
 from tabreg.spec import STUDY
@@ -29,9 +29,10 @@ def ridge_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 def glm_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Gaussian identity-link GLM with L2 penalty 0.1 on the same rows and vectors."""
-    fitted = complete_features(spark, folder, 1)
-    data = fitted.features.transform(fitted.rows)
-    model = models.fit_glm(data, features=feat.RAW, label=STUDY.label)
+    rows = complete_records(spark, folder)
+    with persisted(rows):
+        fitted = fit_features_on(rows, 1)
+        model = models.fit_glm(fitted.features.transform(rows), features=feat.RAW, label=STUDY.label)
     return coefficient_rows(spark, model.intercept, model.coefficients.toArray(), fitted.names)
 
 
@@ -89,9 +90,10 @@ def metrics_by_school(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     """Ten largest ridge coefficients in per-standard-deviation units, named."""
-    fitted = complete_features(spark, folder, 2)
-    data = fitted.features.transform(fitted.rows)
-    model = models.fit_linear(data, features=feat.RAW, label=STUDY.label)
+    rows = complete_records(spark, folder)
+    with persisted(rows):
+        fitted = fit_features_on(rows, 2)
+        model = models.fit_linear(fitted.features.transform(rows), features=feat.RAW, label=STUDY.label)
     sd = fitted.scaler().std.toArray()
     scaled = [float(b) * float(s) for b, s in zip(model.coefficients.toArray(), sd)]
     return rank_coefficients(spark, scaled, fitted.names, k=10)

@@ -20,7 +20,7 @@ from tabreg.operators import models
 from tabreg.operators.evaluation import metric_columns
 from tabreg.operators.sampling import assign_folds
 from tabreg.operators.tuning import best_candidate, fold_scores, mean_scores, spread, study_grid
-from tabreg.plans.fitting import fit_chain
+from tabreg.plans.fitting import fit_chain, pca_k_of
 from tabreg.spec import STUDY
 
 LEADERBOARD_SCHEMA = ("rank int, model string, rmse_train double, rmse_test double, mae_train double, "
@@ -112,6 +112,7 @@ class Tuned:
     chain: PipelineModel | None = None
     model: object = None
     mode: int = 2
+    pca_k: int | None = None
 
     @property
     def vector(self) -> str:
@@ -121,20 +122,27 @@ class Tuned:
         return self.model.transform(self.chain.transform(df))
 
 
-def tune(train: DataFrame, mode: int = 2, seed: int = 7, folds: int = 5, parallelism: int = 5) -> Tuned:
-    """Cross-validate the linear model over the study's 18-candidate grid."""
+def tune(train: DataFrame, mode: int = 2, seed: int = 7, folds: int = 5, parallelism: int = 5,
+         pca_k: int | None = None) -> Tuned:
+    """Cross-validate the linear model over the study's 18-candidate grid.
+
+    In mode 3 the number of components is chosen once on all training rows
+    (or given) and kept for every fold; each fold still fits its own chain.
+    """
     grid = study_grid()
     rows = assign_folds(train, folds=folds, seed=seed, key=STUDY.key)
     vec = feat.features_col(mode)
-    per_fold = fold_scores(rows, lambda df: fit_chain(df, mode), vec, STUDY.label, grid,
+    if mode == 3 and pca_k is None:
+        pca_k = pca_k_of(fit_chain(train, 3))
+    per_fold = fold_scores(rows, lambda df: fit_chain(df, mode, pca_k), vec, STUDY.label, grid,
                            folds=folds, parallelism=parallelism)
     means = mean_scores(per_fold, grid)
-    return Tuned(per_fold, means, best_candidate(means), mode=mode)
+    return Tuned(per_fold, means, best_candidate(means), mode=mode, pca_k=pca_k)
 
 
 def refit(tuned: Tuned, train: DataFrame) -> Tuned:
     """Refit the winning candidate's chain and linear model on all training rows."""
-    chain = fit_chain(train, tuned.mode)
+    chain = fit_chain(train, tuned.mode, tuned.pca_k)
     data = spread(chain.transform(train), STUDY.key)
     b = tuned.best
     tuned.chain = chain
