@@ -39,16 +39,18 @@ def solver_key(c: Candidate) -> tuple:
     return (reg, alpha, iters)
 
 
-def spread(df: DataFrame, key: str | None = None) -> DataFrame:
-    """Spread rows over the cluster's cores when the input has fewer partitions.
+def spread(scan: DataFrame, key: str | None = None) -> DataFrame:
+    """Spread a table scan over the cluster's cores when its files give fewer splits.
 
-    Iterative fits make many passes over the persisted rows, so a one-file
-    input is split once; inputs with enough partitions are left alone.
+    Model fits make many passes over their rows, so a one-file input is
+    hash-partitioned once; inputs with enough splits are left alone. Call it
+    on a plain scan: counting the splits of a scan plans file splits only,
+    while on a plan with a shuffle it would run that shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, key) if key else df.repartition(cores)
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() >= cores:
+        return scan
+    return scan.repartition(cores, key) if key else scan.repartition(cores)
 
 
 def fit_candidates(data: DataFrame, features: str, label: str, grid: Sequence[Candidate]) -> list:
@@ -84,7 +86,7 @@ def fold_scores(rows: DataFrame, fit_chain: Callable[[DataFrame], PipelineModel]
         fit_rows = rows.where(F.col(fold_col) != f)
         valid_rows = rows.where(F.col(fold_col) == f)
         chain = fit_chain(fit_rows)
-        fit_data = spread(chain.transform(fit_rows).select(features, label), None).persist()
+        fit_data = chain.transform(fit_rows).select(features, label).persist()
         valid_data = chain.transform(valid_rows).select(features, label).persist()
         try:
             n_fit = fit_data.count()

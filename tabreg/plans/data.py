@@ -16,7 +16,8 @@ RECORDS = "student_records"
 
 
 def records(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, RECORDS)
+    """The records table, spread over the cores when its files give fewer splits."""
+    return spread(read_table(spark, folder, RECORDS), STUDY.key)
 
 
 def prepared(spark: SparkSession, folder: str, seed: int = 7) -> DataFrame:
@@ -30,17 +31,13 @@ def complete(df: DataFrame) -> DataFrame:
 
 
 def complete_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Complete records, spread over the cores first when the input has fewer partitions.
-
-    Model fits make several passes over these rows; a single-file input
-    would otherwise run every pass as one task.
-    """
-    return spread(complete(add_study_features(records(spark, folder))), STUDY.key)
+    """Complete records with the engineered features."""
+    return complete(add_study_features(records(spark, folder)))
 
 
 def complete_split(spark: SparkSession, folder: str, seed: int = 7) -> tuple[DataFrame, DataFrame]:
     """Complete train and test rows under the seeded split."""
-    rows = spread(complete(prepared(spark, folder, seed)), STUDY.key)
+    rows = complete(prepared(spark, folder, seed))
     return rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
 
 

@@ -19,7 +19,7 @@ from tabreg.operators import features as feat
 from tabreg.operators import models
 from tabreg.operators.evaluation import metric_columns
 from tabreg.operators.sampling import assign_folds
-from tabreg.operators.tuning import best_candidate, fold_scores, mean_scores, spread, study_grid
+from tabreg.operators.tuning import best_candidate, fold_scores, mean_scores, study_grid
 from tabreg.plans.fitting import fit_chain, pca_k_of
 from tabreg.spec import STUDY
 
@@ -57,7 +57,7 @@ def fit_models(prep: Prepared, names: Sequence[str] = models.MODEL_NAMES, seed:
     Returns the persisted transformed rows (caller unpersists), the models
     and each fit's wall-clock seconds.
     """
-    data = spread(prep.data(), STUDY.key).persist()
+    data = prep.data().persist()
     train = data.where(F.col("split") == "train")
 
     def fit(name: str):
@@ -99,7 +99,7 @@ def leaderboard(prep: Prepared, names: Sequence[str] = models.MODEL_NAMES, seed:
 def test_predictions(prep: Prepared, name: str, seed: int = 7) -> DataFrame:
     """Fit one model on train and predict the complete test rows: (key, label, prediction)."""
     est = models.estimator(name, prep.vector, STUDY.label, seed=seed)
-    train = spread(prep.chain.transform(prep.train), STUDY.key)
+    train = prep.chain.transform(prep.train)
     model = est.fit(train)
     return model.transform(prep.chain.transform(prep.test)).select(STUDY.key, STUDY.label, "prediction")
 
@@ -143,7 +143,7 @@ def tune(train: DataFrame, mode: int = 2, seed: int = 7, folds: int = 5, paralle
 def refit(tuned: Tuned, train: DataFrame) -> Tuned:
     """Refit the winning candidate's chain and linear model on all training rows."""
     chain = fit_chain(train, tuned.mode, tuned.pca_k)
-    data = spread(chain.transform(train), STUDY.key)
+    data = chain.transform(train)
     b = tuned.best
     tuned.chain = chain
     tuned.model = models.fit_linear(data, features=tuned.vector, label=STUDY.label, regParam=b["reg_param"],

@@ -8,10 +8,19 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", app: str = "tabreg", shuffle_partitions: int = 8) -> SparkSession:
-    """A session with the settings the operators assume (UTC, AQE, no UI)."""
+def build_session(master: str = "local[*]", app: str = "tabreg", shuffle_partitions: int = 8,
+                  driver_memory: str | None = None) -> SparkSession:
+    """A session with the settings the operators assume (UTC, AQE, no UI).
+
+    In local mode every task runs inside the driver's JVM, so
+    ``driver_memory`` sizes the whole engine; it only applies when this call
+    starts the JVM. On a cluster it is set when the application is submitted.
+    """
+    builder = SparkSession.builder
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     return (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")

@@ -12,7 +12,7 @@ def data_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[8]", app="tabreg-tests")
+    session = build_session("local[8]", app="tabreg-tests", driver_memory="8g")
     session.sparkContext.setLogLevel("ERROR")
     session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tabreg-tests-"))
     yield session
