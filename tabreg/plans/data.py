@@ -15,14 +15,21 @@ from tabreg.spec import STUDY
 RECORDS = "student_records"
 
 
-def records(spark: SparkSession, folder: str) -> DataFrame:
-    """The records table, spread over the cores when its files give fewer splits."""
-    return spread(read_table(spark, folder, RECORDS), STUDY.key)
+def records(spark: SparkSession, folder: str, for_fitting: bool = False) -> DataFrame:
+    """The records table.
 
+    ``for_fitting`` spreads it over the cores when its files give fewer
+    splits: model fits make several passes, while one-pass aggregates are
+    better served by the scan as it is.
+    """
+    scan = read_table(spark, folder, RECORDS)
+    return spread(scan, STUDY.key) if for_fitting else scan
 
-def prepared(spark: SparkSession, folder: str, seed: int = 7) -> DataFrame:
+
+def prepared(spark: SparkSession, folder: str, seed: int = 7, for_fitting: bool = False) -> DataFrame:
     """Records with the two engineered features and the seeded train/test split."""
-    return train_test_split(add_study_features(records(spark, folder)), seed=seed, key=STUDY.key)
+    rows = records(spark, folder, for_fitting)
+    return train_test_split(add_study_features(rows), seed=seed, key=STUDY.key)
 
 
 def complete(df: DataFrame) -> DataFrame:
@@ -31,13 +38,13 @@ def complete(df: DataFrame) -> DataFrame:
 
 
 def complete_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Complete records with the engineered features."""
-    return complete(add_study_features(records(spark, folder)))
+    """Complete records with the engineered features, laid out for model fits."""
+    return complete(add_study_features(records(spark, folder, for_fitting=True)))
 
 
 def complete_split(spark: SparkSession, folder: str, seed: int = 7) -> tuple[DataFrame, DataFrame]:
     """Complete train and test rows under the seeded split."""
-    rows = complete(prepared(spark, folder, seed))
+    rows = complete(prepared(spark, folder, seed, for_fitting=True))
     return rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
 
 
