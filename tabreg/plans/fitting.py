@@ -9,7 +9,6 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.feature import PCAModel, StandardScalerModel
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tabreg.operators import features as feat
 from tabreg.operators import models
@@ -139,6 +138,3 @@ def coefficient_rows(spark: SparkSession, intercept: float, coefficients, names)
 def in_sample(fitted: Fitted) -> DataFrame:
     return fitted.transform(fitted.rows)
 
-
-def with_position(df: DataFrame, col: str = "v") -> DataFrame:
-    return df.select(F.posexplode(col).alias("position", col))

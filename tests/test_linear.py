@@ -1,7 +1,6 @@
 """Ridge, GLM and metrics against closed forms."""
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from tabreg.operators import features as feat

@@ -1,5 +1,3 @@
-import pandas as pd
-
 from tabreg.plans import quality
 from tests.oracle import assert_same_rows, sql_frame
 

@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from tabreg.operators.sampling import assign_folds, sample_fraction, train_test_split
+from tabreg.operators.sampling import sample_fraction, train_test_split
 from tabreg.plans import prepare
 from tabreg.plans.data import records
 from tabreg.sources.tables import read_table

@@ -4,7 +4,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from tabreg.sources import listing
 from tabreg.sources.tables import read_csv, read_table
