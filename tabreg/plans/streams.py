@@ -1,4 +1,8 @@
-"""The study's streaming queries, each run to completion over what is available."""
+"""The study's streaming queries, each run to completion over what is available.
+
+Every request is kept once, as its earliest delivery; the profile, drift
+and prediction tables are computed over those rows.
+"""
 
 from __future__ import annotations
 
@@ -9,8 +13,10 @@ from pyspark.sql import functions as F
 from tabreg.operators import distributions as dist
 from tabreg.operators import features as feat
 from tabreg.plans.data import complete_records
+from tabreg.plans.features import LEVELS_CTE
 from tabreg.plans.fitting import ridge
 from tabreg.session import work_path
+from tabreg.sources.tables import write_table
 from tabreg.spec import STUDY
 from tabreg.streaming import exports, requests
 from tabreg.streaming.runner import table_stream
@@ -51,7 +57,10 @@ def scored_requests(spark: SparkSession, folder: str) -> DataFrame:
     fitted = ridge(spark, folder)
     out, ckpt = _dirs(spark, "stream_scoring")
     chain = PipelineModel(fitted.features.stages + [fitted.model])
-    return requests.run_scoring(spark, table_stream(spark, folder, REQUESTS), chain, STUDY.feature_columns, out, ckpt)
+    return write_table(
+        requests.run_scoring(spark, table_stream(spark, folder, REQUESTS), chain, STUDY.feature_columns, out, ckpt),
+        f"{out}-predictions",
+    )
 
 
 def stream_scoring(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,3 +87,34 @@ def csv_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     base = work_path(spark, "csv_stream")
     lines = table_stream(spark, folder, "student_csv_lines")
     return exports.run_ingest(spark, lines, f"{base}/table", f"{base}/quarantine", f"{base}/checkpoint")
+
+
+STREAM_DEDUP_SQL = """
+SELECT request_id, arg_min(sent_at, received_at) AS sent_at, arg_min(student_id, received_at) AS student_id,
+       min(received_at) AS first_received_at, count(*)::BIGINT AS n_deliveries
+FROM score_requests GROUP BY request_id
+"""
+
+_FIRST_DELIVERY = "SELECT * FROM score_requests QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY received_at) = 1"
+_DOUBLE_COLUMNS = ("TestScore_Math", "TestScore_Reading", "TestScore_Science", "AttendanceRate", "StudyHours")
+
+STREAM_NULL_PROFILE_SQL = f"WITH d AS ({_FIRST_DELIVERY})\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", count(*)::BIGINT AS n_rows, count(*) FILTER (WHERE {c} IS NULL)::BIGINT AS n_null, "
+    + (f"count(*) FILTER (WHERE isnan({c}))::BIGINT" if c in _DOUBLE_COLUMNS else "0::BIGINT") + " AS n_nan FROM d"
+    for c in PROFILED
+)
+
+STREAM_CATEGORY_DRIFT_SQL = LEVELS_CTE + f"""
+, d AS ({_FIRST_DELIVERY}),
+s AS ({chr(10).join(("UNION ALL " if i else "") + f"SELECT '{c}' AS \"column\", {c} AS value FROM d" for i, c in enumerate(STUDY.categorical))}),
+sc AS (SELECT "column", value, count(*) AS n_stream FROM s GROUP BY "column", value),
+j AS (
+  SELECT coalesce(l."column", sc."column") AS "column",
+         CASE WHEN l."column" IS NOT NULL THEN l.value ELSE sc.value END AS value,
+         coalesce(l.n, 0)::BIGINT AS n_train, coalesce(sc.n_stream, 0)::BIGINT AS n_stream, l.code AS tcode
+  FROM levels l FULL OUTER JOIN sc ON l."column" = sc."column" AND l.value IS NOT DISTINCT FROM sc.value
+)
+SELECT j."column", j.value, j.n_train, j.n_stream, coalesce(j.tcode, ks.k)::INTEGER AS code,
+       (j.n_train = 0 AND j.value IS NOT NULL) AS unseen
+FROM j JOIN ks USING ("column") WHERE j.n_train > 0 OR j.n_stream > 0
+"""

@@ -16,115 +16,109 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from tabreg.functions.derive import add_study_features
 from tabreg.functions.predicates import all_present
-from tabreg.streaming.runner import batch_writer, latest_per_key, read_batches, run_to_end, use_scalable_state
+from tabreg.streaming.runner import latest_per_key, read_batches, run_to_end, use_scalable_state
 
 KEY = "request_id"
 
 
 def deliveries(stream: DataFrame) -> DataFrame:
-    """Streaming aggregate per request: earliest delivery's fields and delivery count.
+    """Streaming aggregate per request: its earliest delivery, first arrival and delivery count.
 
-    State holds one small row per distinct request (RocksDB-backed); results
-    are emitted in update mode, so only changed requests leave each batch.
+    State holds one row per distinct request (RocksDB-backed); results are
+    emitted in update mode, so only requests touched by a batch leave it.
+    The earliest delivery is taken by received_at, so the result does not
+    depend on how the stream is cut into batches or on arrival order.
     """
+    fields = [c for c in stream.columns if c != KEY]
     return stream.groupBy(KEY).agg(
-        F.min_by("sent_at", "received_at").alias("sent_at"),
-        F.min_by("student_id", "received_at").alias("student_id"),
+        F.min_by(F.struct(*fields), F.col("received_at")).alias("d"),
         F.min("received_at").alias("first_received_at"),
         F.count(F.lit(1)).alias("n_deliveries"),
     )
 
 
-def run_dedup(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
-    """Run the dedup stream and return one row per distinct request."""
-    use_scalable_state(spark)
-    run_to_end(deliveries(stream), batch_writer(out), checkpoint, output_mode="update")
-    rows = latest_per_key(read_batches(spark, out), KEY)
-    return rows.select(KEY, "sent_at", "student_id", "first_received_at", F.col("n_deliveries").cast("bigint"))
+def _flatten(rows: DataFrame) -> DataFrame:
+    return rows.select(KEY, "d.*", "first_received_at", F.col("n_deliveries").cast("bigint"))
 
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each request once: later redeliveries are dropped by the stream's state."""
-    return stream.dropDuplicates([KEY])
+def run_deliveries(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str,
+                   chain: PipelineModel | None = None, required: Sequence[str] = ()) -> DataFrame:
+    """Run the per-request aggregate; returns each request's earliest delivery.
 
+    With a fitted ``chain``, every batch's updated requests are scored as
+    they arrive: the batch is written once, then scored from the written
+    rows into ``<out>-scored``, so the stream step is never recomputed.
+    """
+    use_scalable_state(spark)
+    scored_out = f"{out}-scored"
 
-def score(batch: DataFrame, chain: PipelineModel, required: Sequence[str]) -> DataFrame:
-    """Predictions for one batch; null where a required input is missing or the ratio is undefined."""
-    rows = add_study_features(batch)
-    ok = all_present(rows, required)
-    scored = chain.transform(rows.where(ok)).select(KEY, "student_id", "sent_at", "prediction")
-    unscored = rows.where(~ok).select(KEY, "student_id", "sent_at", F.lit(None).cast("double").alias("prediction"))
-    return scored.unionByName(unscored)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        path = f"{out}/batch_id={batch_id}"
+        _flatten(batch).write.mode("overwrite").parquet(path)
+        if chain is not None:
+            rows = batch.sparkSession.read.parquet(path)
+            score(rows, chain, required).write.mode("overwrite").parquet(f"{scored_out}/batch_id={batch_id}")
 
+    run_to_end(deliveries(stream), write, checkpoint, output_mode="update")
+    return latest_per_key(read_batches(spark, scored_out if chain is not None else out), KEY)
 
-def score_writer(out: str, chain: PipelineModel, required: Sequence[str]):
-    """foreachBatch sink: the batch is read twice (scored and unscored rows), so it is persisted."""
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            score(batch, chain, required).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
+def run_dedup(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
+    """Run the dedup stream and return one row per distinct request."""
+    rows = run_deliveries(spark, stream, out, checkpoint)
+    return rows.select(KEY, "sent_at", "student_id", "first_received_at", "n_deliveries")
 
-    return write
+
+def score(rows: DataFrame, chain: PipelineModel, required: Sequence[str]) -> DataFrame:
+    """Rows with ``prediction``; null where a required input is missing or the ratio is undefined."""
+    rows = add_study_features(rows)
+    ok = all_present(rows, required)
+    scored = chain.transform(rows.where(ok)).select(*rows.columns, "prediction")
+    unscored = rows.where(~ok).select(*rows.columns, F.lit(None).cast("double").alias("prediction"))
+    return scored.unionByName(unscored)
 
 
 def run_scoring(spark: SparkSession, stream: DataFrame, chain: PipelineModel, required: Sequence[str],
                 out: str, checkpoint: str) -> DataFrame:
-    """Score every distinct request once and return the written predictions."""
-    use_scalable_state(spark)
-    run_to_end(first_deliveries(stream), score_writer(out, chain, required), checkpoint, output_mode="append")
-    rows = read_batches(spark, out, "request_id bigint, student_id string, sent_at timestamp, prediction double")
-    return rows.drop("batch_id")
+    """Score every distinct request's earliest delivery; one prediction per request."""
+    rows = run_deliveries(spark, stream, out, checkpoint, chain, required)
+    return rows.select(KEY, "student_id", "sent_at", "prediction")
 
 
-def null_profile_columns(stream: DataFrame, cols: Sequence[str]) -> list:
-    out = [F.count(F.lit(1)).alias("__rows")]
+def null_profile(rows: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Rows, nulls and NaNs per column, in the given order, from one aggregate."""
+    doubles = {f.name for f in rows.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))}
+    aggs = [F.count(F.lit(1)).alias("__rows")]
     for c in cols:
-        out.append(F.count_if(F.col(c).isNull()).alias(f"{c}__null"))
-        if isinstance(stream.schema[c].dataType, (DoubleType, FloatType)):
-            out.append(F.count_if(F.isnan(c)).alias(f"{c}__nan"))
-    return out
-
-
-def run_null_profile(spark: SparkSession, stream: DataFrame, cols: Sequence[str], out: str,
-                     checkpoint: str) -> DataFrame:
-    """Running rows, nulls and NaNs per column over distinct requests."""
-    use_scalable_state(spark)
-    profile = first_deliveries(stream).agg(*null_profile_columns(stream, cols))
-    run_to_end(profile, batch_writer(out), checkpoint, output_mode="update")
-    latest = read_batches(spark, out).orderBy(F.col("batch_id").desc()).limit(1)
-    doubles = {f.name for f in stream.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))}
+        aggs.append(F.count_if(F.col(c).isNull()).alias(f"{c}__null"))
+        aggs.append(F.count_if(F.isnan(c)).alias(f"{c}__nan") if c in doubles else F.lit(0).alias(f"{c}__nan"))
+    wide = rows.agg(*aggs)
     parts = F.array(*[
-        F.struct(
-            F.lit(i).alias("i"), F.lit(c).alias("column"), F.col("__rows").alias("n_rows"),
-            F.col(f"{c}__null").alias("n_null"),
-            (F.col(f"{c}__nan") if c in doubles else F.lit(0).cast("bigint")).alias("n_nan"),
-        )
+        F.struct(F.lit(i).alias("i"), F.lit(c).alias("column"), F.col("__rows").alias("n_rows"),
+                 F.col(f"{c}__null").alias("n_null"), F.col(f"{c}__nan").alias("n_nan"))
         for i, c in enumerate(cols)
     ])
-    return latest.select(F.explode(parts).alias("p")).select(
+    return wide.select(F.explode(parts).alias("p")).select(
         "p.i", "p.column", F.col("p.n_rows").cast("bigint").alias("n_rows"),
         F.col("p.n_null").cast("bigint").alias("n_null"), F.col("p.n_nan").cast("bigint").alias("n_nan"),
     ).orderBy("i").drop("i")
 
 
-def level_stream(stream: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Streaming count of distinct requests per categorical column and value (null included)."""
+def run_null_profile(spark: SparkSession, stream: DataFrame, cols: Sequence[str], out: str,
+                     checkpoint: str) -> DataFrame:
+    """Rows, nulls and NaNs per column over each request's earliest delivery."""
+    return null_profile(run_deliveries(spark, stream, out, checkpoint), cols)
+
+
+def level_counts(rows: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Requests per categorical column and value (null included)."""
     pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in cols])
-    long = first_deliveries(stream).select(F.explode(pairs).alias("p")).select("p.column", "p.value")
-    return long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n_stream"))
+    long = rows.select(F.explode(pairs).alias("p")).select("p.column", "p.value")
+    return long.groupBy("column", "value").agg(F.count(F.lit(1)).cast("bigint").alias("n_stream"))
 
 
 def run_levels(spark: SparkSession, stream: DataFrame, cols: Sequence[str], out: str, checkpoint: str) -> DataFrame:
-    use_scalable_state(spark)
-    run_to_end(level_stream(stream, cols), batch_writer(out), checkpoint, output_mode="update")
-    rows = read_batches(spark, out, "column string, value string, n_stream bigint")
-    # A null value is a key of its own; pack the key so the latest batch wins per (column, value).
-    keyed = rows.withColumn("__k", F.struct("column", "value"))
-    latest = keyed.groupBy("__k").agg(F.max_by("n_stream", "batch_id").alias("n_stream"))
-    return latest.select("__k.column", "__k.value", F.col("n_stream").cast("bigint"))
+    return level_counts(run_deliveries(spark, stream, out, checkpoint), cols)
 
 
 def drift(train_levels: DataFrame, stream_levels: DataFrame) -> DataFrame:
