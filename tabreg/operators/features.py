@@ -162,26 +162,18 @@ def level_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
     One row per column and distinct value with its count and code (falling
     count, ties by value), plus a null row per column with code k. A single
-    grouped pass counts every column; the ranking window is partitioned by
-    column and holds one row per level.
+    grouped pass counts every column; the ranking window then runs over the
+    level table, one row per level, never over the data rows.
     """
     long = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in cols
     ])).alias("kv")).select("kv.*")
     counts = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
-    seen = counts.where(F.col("value").isNotNull())
-    w = Window.partitionBy("column").orderBy(F.col("n").desc(), F.col("value").asc())
-    coded = seen.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
-    k = seen.groupBy("column").agg(F.count(F.lit(1)).cast("int").alias("k"))
-    nulls = (
-        df.sparkSession.createDataFrame([(c,) for c in cols], "column string")
-        .join(k, "column", "left")
-        .join(counts.where(F.col("value").isNull()).select("column", "n"), "column", "left")
-        .select(
-            "column", F.lit(None).cast("string").alias("value"),
-            F.coalesce(F.col("n"), F.lit(0)).alias("n"), F.coalesce(F.col("k"), F.lit(0)).alias("code"),
-        )
-    )
-    return coded.select("column", "value", F.col("n").cast("bigint"), "code").unionByName(
-        nulls.select("column", "value", F.col("n").cast("bigint"), "code")
-    )
+    # Every column gets its null row, with n = 0 when it has no nulls.
+    zeros = df.sparkSession.createDataFrame([(c, None, 0) for c in cols], "column string, value string, n long")
+    levels = counts.unionByName(zeros).groupBy("column", "value").agg(F.sum("n").alias("n"))
+    by_column = Window.partitionBy("column")
+    ranked = Window.partitionBy("column").orderBy(F.col("value").isNull(), F.col("n").desc(), F.col("value").asc())
+    code = F.when(F.col("value").isNull(), F.count("value").over(by_column)) \
+        .otherwise(F.row_number().over(ranked) - 1)
+    return levels.select("column", "value", F.col("n").cast("bigint"), code.cast("int").alias("code"))
