@@ -19,3 +19,14 @@ EXACT = [
 @pytest.mark.parametrize("query,sql,key", EXACT, ids=[q.__name__ for q, _, _ in EXACT])
 def test_matches_result_sql(spark, sf001, query, sql, key):
     assert_same_rows(query(spark, sf001), sql_frame(sf001, sql), key=key)
+
+
+def test_distinct_level_estimates_within_tolerance(spark, sf001):
+    from pyspark.sql import functions as F
+
+    rows = spark.read.parquet(f"{sf001}/student_records.parquet")
+    got = {r["column"]: r["n_distinct_approx"] for r in profile.approx_distinct_levels(spark, sf001).collect()}
+    exact = rows.agg(*[F.count_distinct(c).alias(c) for c in got]).first().asDict()
+    for c, n in got.items():
+        limit = 1 if exact[c] < 20 else 0.05 * exact[c]
+        assert abs(n - exact[c]) <= limit, (c, n, exact[c])
