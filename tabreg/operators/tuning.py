@@ -80,7 +80,11 @@ def score_candidates(valid: DataFrame, fitted: Sequence, label: str) -> tuple[li
 def fold_scores(rows: DataFrame, fit_chain: Callable[[DataFrame], PipelineModel], features: str, label: str,
                 grid: Sequence[Candidate], folds: int = 5, fold_col: str = "fold", parallelism: int = 5,
                 key: str | None = None) -> list[dict]:
-    """Per candidate and fold: rows fitted on, rows held out, held-out RMSE."""
+    """Per candidate and fold: rows fitted on, rows held out, held-out RMSE.
+
+    Each running fold caches its transformed rows, so ``parallelism`` also
+    bounds the cache to that many folds' training rows at a time.
+    """
 
     def one(f: int) -> list[dict]:
         fit_rows = rows.where(F.col(fold_col) != f)
