@@ -34,20 +34,20 @@ def build_session(master: str = "local[*]", app: str = "tabreg", shuffle_partiti
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint directory).
-    Only a local-mode session without one gets a fresh folder of its own;
-    a cluster session must name a shared folder.
+    The context's checkpoint folder, which Spark makes from
+    ``spark.checkpoint.dir``. It is set here, once, only where the session
+    has none yet. Without that setting, a local-mode session gets a fresh
+    folder of its own; a cluster session must name a shared folder.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir()
-    if root is None:
-        root = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
-    if root is None:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        root = tempfile.mkdtemp(prefix="tabreg-")
-    sc.setCheckpointDir(root)
-    return sc.getCheckpointDir() or root
+    if sc.getCheckpointDir() is None:
+        root = sc.getConf().get("spark.checkpoint.dir") or spark.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            if not sc.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+            root = tempfile.mkdtemp(prefix="tabreg-")
+        sc.setCheckpointDir(root)
+    return sc.getCheckpointDir()
 
 
 def work_path(spark: SparkSession, name: str) -> str:
