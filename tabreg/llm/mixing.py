@@ -8,8 +8,9 @@ expected: the chances of three documents at a time move along the one
 direction that changes neither total, until one of them is 0 or 1.
 
 Documents are drawn in blocks of bounded size, each of which leaves at most
-two undecided; these form new blocks until one block per source is left. A
-source may therefore hold any share of all rows.
+two undecided; these form new blocks until one block per source is left,
+where the last few documents land together on the best total. A source may
+therefore hold any share of all rows.
 """
 
 from __future__ import annotations
@@ -30,6 +31,9 @@ SHARE = 1.5
 MOST_REPEATS = 2
 """How often a document may be taken at most."""
 
+LANDING = 10
+"""Documents per source that are held back to make its total come out right."""
+
 BLOCK = 20_000
 """Documents drawn together in one task."""
 
@@ -66,13 +70,15 @@ def recipe(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float
 def flight(chance: np.ndarray, size: np.ndarray, random: np.random.Generator, last: bool) -> np.ndarray:
     """Move chances to 0 or 1 while their sum and the expected size stay as they are.
 
-    At most two stay in between. With ``last``, those land too: the first
-    step keeps the expected size alone, and the second is a plain draw.
+    At most two stay in between. With ``last``, LANDING documents spread over
+    all sizes are held back, and together with those two they land last.
     """
     p = chance.tolist()
     s = size.astype(float).tolist()
-    draws = random.random(len(p) + 2).tolist()
+    draws = random.random(len(p) + 1).tolist()
     waiting = [i for i in np.argsort(size, kind="stable").tolist() if 0 < p[i] < 1]
+    held = {waiting[k * len(waiting) // LANDING] for k in range(LANDING)} if last and waiting else set()
+    waiting = [i for i in waiting if i not in held]
     active: list[int] = []
     while True:
         while len(active) < 3 and waiting:
@@ -80,11 +86,8 @@ def flight(chance: np.ndarray, size: np.ndarray, random: np.random.Generator, la
         if len(active) == 3:
             a, b, c = (s[i] for i in active)
             move = (c - b, a - c, b - a) if not a == b == c else (1.0, -1.0, 0.0)
-        elif len(active) == 2 and (last or s[active[0]] == s[active[1]]):
-            a, b = (s[i] for i in active)
-            move = (b, -a) if a != b else (1.0, -1.0)
-        elif len(active) == 1 and last:
-            move = (1.0,)
+        elif len(active) == 2 and s[active[0]] == s[active[1]]:
+            move = (1.0, -1.0)
         else:
             break
         up = min((1 - p[i]) / m if m > 0 else -p[i] / m for i, m in zip(active, move) if m)
@@ -94,7 +97,19 @@ def flight(chance: np.ndarray, size: np.ndarray, random: np.random.Generator, la
             moved = p[i] + step * m
             p[i] = 0.0 if moved < 1e-9 else 1.0 if moved > 1 - 1e-9 else moved
         active = [i for i in active if 0 < p[i] < 1]
-    return np.array(p)
+    flown = np.array(p)
+    if last and (active or held):
+        left = np.array(sorted(held | set(active)))
+        flown[left] = landing(flown[left], size[left].astype(float))
+    return flown
+
+
+def landing(chance: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Of all ways to take or leave a few documents, the one whose total size, then number, is nearest to expected."""
+    ways = (np.arange(1 << len(size))[:, None] >> np.arange(len(size))) & 1
+    words = np.abs(ways @ size - chance @ size)
+    number = np.abs(ways.sum(axis=1) - chance.sum())
+    return ways[np.lexsort([number, np.round(words, 6)])[0]].astype(float)
 
 
 def drawn(units: DataFrame, last: bool, seed: int) -> DataFrame:
