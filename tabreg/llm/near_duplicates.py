@@ -287,3 +287,12 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The component of near-duplicates that every document belongs to."""
     return duplicate_groups(documents(spark, folder))
+
+
+def deduplicated(docs: DataFrame) -> DataFrame:
+    """The documents without those that repeat another: one of each component stays.
+
+    Rows without a doc_id stay.
+    """
+    repeats = duplicate_groups(docs).where("not kept").select("doc_id").distinct()
+    return docs.join(small(stored(repeats, "repeats")), "doc_id", "left_anti").select(docs.columns)

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabreg.llm.common import SPACE, documents, stored, text_of
+from tabreg.llm.common import SPACE, documents, free_name, stored, text_of
 
 MIN_WORDS = 50
 """Documents with fewer words fail."""
@@ -196,3 +196,9 @@ def judged(
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdict of every document."""
     return judged(documents(spark, folder), keep=["doc_id"]).select("doc_id", "quality.*")
+
+
+def passed(docs: DataFrame) -> DataFrame:
+    """The documents that meet the rules, with their own columns."""
+    verdict = free_name(docs, "quality")
+    return judged(docs, into=verdict).where(F.col(verdict)["kept"]).select(docs.columns)
