@@ -65,6 +65,8 @@ def with_repeats(counted: DataFrame) -> DataFrame:
     Each repeated window covers three words from its start on, less those
     that the next one covers too. Every step is a column of its own because
     Spark computes a column once, but an expression at each place it is used.
+    The partition id, which is never negative, keeps later filters from being
+    moved below the last step, which would write out all steps in the filter.
     """
     kept = [c for c in counted.columns if c != "words"]
     hashes = F.transform(
@@ -102,7 +104,7 @@ def with_repeats(counted: DataFrame) -> DataFrame:
         .select(*kept, "windows", exact.alias("places"))
         .select(*kept, F.sort_array(pairs).alias("pairs"))
         .select(*kept, F.sort_array(F.transform(equal, lambda x: x.i)).alias("starts"))
-        .select(*kept, covered.cast("long").alias("n_repeat_words"))
+        .select(*kept, F.when(F.spark_partition_id() >= 0, covered.cast("long")).alias("n_repeat_words"))
     )
 
 
