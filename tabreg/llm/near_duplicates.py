@@ -11,8 +11,9 @@ texts agree in a place with a chance equal to their Jaccard similarity.
 2. Sketches are cut into bands; texts that agree in a whole band share a
    bucket. At similarity 0.75 a pair shares none of the 32 buckets with a
    chance of 5 in a million, and at 0.8 of 5 in a hundred million.
-3. In large buckets, each text is first compared with a few others only, and
-   what is confirmed to be alike is joined into components.
+3. Each text is first compared with a few others of its largest bucket, then
+   paired with the most similar text of another component. What is confirmed
+   to be alike joins into components, which leaves few of them.
 4. Then every pair that shares a bucket and still lies in different
    components is compared by its sketches, inside the tasks, and those that
    could be alike are verified. Pairs within a component need no test: they
@@ -143,14 +144,20 @@ def agreement(some: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.stack([(others == one).mean(axis=1) for one in some])
 
 
-def proposals(rows: pd.DataFrame, every: bool) -> tuple[np.ndarray, np.ndarray]:
+TURNS = ("few", "few", "best", "best", "every")
+"""With what each text of a bucket is paired, turn by turn."""
+
+
+def proposals(rows: pd.DataFrame, turn: str) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of one bucket that lie in different components and could be alike.
 
-    With ``every``, all of them; otherwise each text's best among a few.
+    In the turn ``every``, all of them are verified here, each in the first
+    bucket that it shares, and only links are returned. The other turns
+    return one unverified pair per text, the best of all texts or of a few.
     """
     nodes, groups = rows["node"].to_numpy(), rows["root"].to_numpy()
     table = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(len(rows), SKETCH)
-    if not every:
+    if turn == "few":
         pivots = np.unique(np.linspace(0, len(rows) - 1, PIVOTS).astype(int))
         alike = agreement(table[pivots], table)
         alike[groups[pivots][:, None] == groups[None, :]] = 0
@@ -162,23 +169,51 @@ def proposals(rows: pd.DataFrame, every: bool) -> tuple[np.ndarray, np.ndarray]:
     left, right = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     for start in range(0, len(rest), 64):
         some = rest[start : start + 64]
-        alike = agreement(table[some], table) >= LEAST_AGREEMENT
-        alike &= groups[some][:, None] != groups[None, :]
-        a, b = np.nonzero(alike)
+        alike = agreement(table[some], table)
+        alike[groups[some][:, None] == groups[None, :]] = 0
+        if turn == "best":
+            alike[alike < alike.max(axis=1, keepdims=True)] = 0
+        a, b = np.nonzero(alike >= LEAST_AGREEMENT)
+        if turn == "best":
+            a, first = np.unique(a, return_index=True)
+            b = b[first]
+        else:
+            links = linked_here(rows, some[a], b)
+            a, b = a[links], b[links]
         left.append(nodes[some[a]])
         right.append(nodes[b])
     return np.concatenate(left), np.concatenate(right)
 
 
-def proposed(members: DataFrame, every: bool) -> DataFrame:
-    """Distinct pairs ``a`` > ``b`` to verify, from ``key``, ``part``, ``node``, ``root`` and ``sketch``."""
+def linked_here(rows: pd.DataFrame, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Which pairs of rows are alike by their full sets and share no earlier bucket."""
+    bands = np.stack(rows["bands"])
+    here = int((bands[0] == rows["key"].iloc[0]).argmax())
+    links = (bands[left] == bands[right]).argmax(axis=1) == here
+    sets = rows["shingles"].to_numpy()
+    for i in np.flatnonzero(links):
+        links[i] = similar_sets(sets[left[i]], sets[right[i]])
+    return links
+
+
+def similar_sets(left: bytes, right: bytes) -> bool:
+    a, b = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)
+    if 100 * min(len(a), len(b)) < SIMILARITY * max(len(a), len(b)):
+        return False
+    merged = np.sort(np.concatenate([a, b]), kind="stable")
+    common = int((merged[1:] == merged[:-1]).sum())
+    return 100 * common >= SIMILARITY * (len(merged) - common)
+
+
+def proposed(members: DataFrame, turn: str) -> DataFrame:
+    """Distinct pairs ``a`` > ``b`` from ``key``, ``part``, ``node``, ``root`` and what the turn compares."""
 
     def propose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found: list[tuple[np.ndarray, np.ndarray]] = []
         size = 0
         for rows in by_bucket(batches):
             if len(rows) > 1:
-                found.append(proposals(rows, every))
+                found.append(proposals(rows, turn))
                 size += len(found[-1][0])
             if size > 100_000 or len(found) > 10_000:
                 yield pairs(found)
@@ -191,9 +226,8 @@ def proposed(members: DataFrame, every: bool) -> DataFrame:
         both = np.stack([np.maximum(left, right), np.minimum(left, right)], axis=1)
         return pd.DataFrame(np.unique(both, axis=0), columns=["a", "b"])
 
-    columns = members.select("key", "part", "node", "root", "sketch")
     return (
-        columns.repartition("key", "part").sortWithinPartitions("key", "part", "node")
+        members.repartition("key", "part").sortWithinPartitions("key", "part", "node")
         .mapInPandas(propose, "a long, b long").distinct()
     )
 
@@ -203,15 +237,7 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
-        def test(x: bytes, y: bytes) -> bool:
-            a, b = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-            if 100 * min(len(a), len(b)) < SIMILARITY * max(len(a), len(b)):
-                return False
-            merged = np.sort(np.concatenate([a, b]), kind="stable")
-            common = int((merged[1:] == merged[:-1]).sum())
-            return 100 * common >= SIMILARITY * (len(merged) - common)
-
-        return pd.Series([test(x, y) for x, y in zip(left, right)], dtype=bool)
+        return pd.Series([similar_sets(x, y) for x, y in zip(left, right)], dtype=bool)
 
     first = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
     second = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
@@ -246,13 +272,12 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     drawings = nodes.select("node", "sketch")
 
     roots = stored(buckets.select("node", F.col("node").alias("root")).distinct(), "roots")
-    for turn in range(3):
-        every = turn == 2
+    for number, turn in enumerate(TURNS):
         grouped = buckets.join(roots, "node")
         split = grouped.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
         open_rows = grouped.join(split.select("key"), "key")
         parts = F.ceil(F.col("size") / BUCKET_ROWS).cast("int")
-        if every:
+        if turn != "few":
             main = open_rows.groupBy("key", "root").count().groupBy("key").agg(F.max_by("root", "count").alias("main"))
             own = F.array(F.pmod(F.xxhash64("node"), parts).cast("int"))
             everywhere = F.sequence(F.lit(0), parts - 1)
@@ -260,11 +285,14 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
                 "part", F.explode(F.when(F.col("root") == F.col("main"), own).otherwise(everywhere))
             )
         else:
-            chosen = F.max_by(F.struct("key", "size"), F.struct("size", F.xxhash64("key", F.lit(turn))))
+            chosen = F.max_by(F.struct("key", "size"), F.struct("size", F.xxhash64("key", F.lit(number))))
             open_rows = open_rows.groupBy("node", "root").agg(chosen.alias("bucket")).select("node", "root", "bucket.*")
-            open_rows = open_rows.withColumn("part", F.pmod(F.xxhash64("node", F.lit(turn)), parts).cast("int"))
-        pairs = stored(proposed(open_rows.join(drawings, "node"), every), "pairs")
-        links = confirmed(pairs, sets)
+            open_rows = open_rows.withColumn("part", F.pmod(F.xxhash64("node", F.lit(number)), parts).cast("int"))
+        open_rows = open_rows.select("key", "part", "node", "root")
+        if turn == "every":
+            links = proposed(open_rows.join(nodes, "node").join(sets, "node"), turn)
+        else:
+            links = confirmed(stored(proposed(open_rows.join(drawings, "node"), turn), "pairs"), sets)
         root_of = roots.select(F.col("node").alias("of"), "root")
         joined = linked(
             links.join(root_of, F.col("a") == F.col("of")).select("b", F.col("root").alias("a"))
