@@ -15,8 +15,11 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema: StructType | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A Parquet table ``<folder>/<name>.parquet`` (a file) read as a stream."""
-    schema = schema or spark.read.parquet(table_path(folder, name)).schema
+    """A Parquet table ``<folder>/<name>.parquet``, one file or a folder of files, read as a stream."""
+    table = spark.read.parquet(table_path(folder, name))
+    schema = schema or table.schema
+    if not all(path.endswith(f"/{name}.parquet") for path in table.inputFiles()):
+        return folder_stream(spark, table_path(folder, name), schema, max_files_per_trigger)
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
