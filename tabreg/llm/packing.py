@@ -89,34 +89,61 @@ def holds(filling: tuple[int, ...], other: tuple[int, ...]) -> bool:
     )
 
 
-def fillings(left: np.ndarray, room: int) -> list[tuple[int, ...]]:
+class Stock:
+    """The number of pieces left of every size, and an integer with a bit set for each size that has any."""
+
+    def __init__(self, counts: np.ndarray) -> None:
+        self.left = counts.tolist()
+        self.sizes = sum(1 << size for size in np.flatnonzero(counts).tolist())
+
+    def take(self, *pieces: int) -> None:
+        for size in pieces:
+            self.left[size] -= 1
+            if not self.left[size]:
+                self.sizes ^= 1 << size
+
+    def put_back(self, *pieces: int) -> None:
+        for size in pieces:
+            self.left[size] += 1
+            self.sizes |= 1 << size
+
+    def largest(self, limit: int) -> int:
+        """The largest size up to the limit that has a piece left, or 0."""
+        return max(0, (self.sizes & ((2 << limit) - 1)).bit_length() - 1)
+
+
+def fillings(stock: Stock, room: int) -> list[tuple[int, ...]]:
     """Undominated ways to fill a gap with up to three of the pieces left, least waste first.
 
     A way is dominated if its pieces fit into the places of another's: the
     other leaves smaller pieces, which are easier to place.
     """
-    if room and left[room]:
-        return [(room,)]
-    sizes = np.flatnonzero(left[: room + 1])[::-1].tolist()
-    if not sizes:
+    a = stock.largest(room)
+    if a == room:
+        return [(room,) if room else ()]
+    if not a:
         return [()]
-    top = np.maximum.accumulate(np.where(left[: room + 1] > 0, np.arange(room + 1), 0))
-    found = {(sizes[0],)}
-    for a in sizes[:64]:
-        left[a] -= 1
-        b = int(top[min(a, room - a)])
-        if b and left[b] > 0:
-            left[b] -= 1
-            c = int(top[min(b, room - a - b)])
-            found.add((a, b, c) if c and left[c] > 0 else (a, b))
-            left[b] += 1
-        left[a] += 1
+    found = {(a,)}
+    for _ in range(64):
+        stock.take(a)
+        b = stock.largest(min(a, room - a))
+        if b:
+            stock.take(b)
+            c = stock.largest(min(b, room - a - b))
+            found.add((a, b, c) if c else (a, b))
+            stock.put_back(b)
+        stock.put_back(a)
+        a = stock.largest(a - 1)
+        if not a:
+            break
     ways = sorted(found, key=lambda way: (room - sum(way), len(way), [-size for size in way]))[: 4 * BRANCHES]
     best: list[tuple[int, ...]] = []
     for way in ways:
         if not any(holds(other, way) for other in best):
             best.append(way)
-    return best[:BRANCHES]
+            if len(best) == BRANCHES:
+                break
+    return best
 
 
 def complete_bins(counts: np.ndarray, capacity: int = CAPACITY) -> list[list[int]]:
@@ -124,17 +151,15 @@ def complete_bins(counts: np.ndarray, capacity: int = CAPACITY) -> list[list[int
     incumbent = best_fit(counts, capacity)
     bound = least_bins(counts, capacity)
     total = int((counts * np.arange(capacity + 1)).sum())
-    left, largest = counts.copy(), int(np.max(np.flatnonzero(counts), initial=0))
+    stock = Stock(counts)
     path: list[tuple[tuple[int, ...], Iterator[tuple[int, ...]], int]] = []
-    waste, steps, pieces = 0, 0, int(counts.sum())
+    waste, steps = 0, 0
 
     def branches() -> tuple[int, Iterator[tuple[int, ...]]]:
-        size = largest
-        while not left[size]:
-            size -= 1
-        left[size] -= 1
-        ways = fillings(left, capacity - size)
-        left[size] += 1
+        size = stock.largest(capacity)
+        stock.take(size)
+        ways = fillings(stock, capacity - size)
+        stock.put_back(size)
         return size, iter(ways)
 
     pending = branches() if len(incumbent) > bound else None
@@ -145,12 +170,10 @@ def complete_bins(counts: np.ndarray, capacity: int = CAPACITY) -> list[list[int
         if way is not None and waste + capacity - size - sum(way) <= allowed:
             steps += 1
             chosen = (size, *way)
-            for piece in chosen:
-                left[piece] -= 1
-            pieces -= len(chosen)
+            stock.take(*chosen)
             waste += capacity - sum(chosen)
             path.append((chosen, ways, size))
-            if pieces:
+            if stock.sizes:
                 pending = branches()
                 continue
             incumbent = [list(chosen) for chosen, _, _ in path]
@@ -161,9 +184,7 @@ def complete_bins(counts: np.ndarray, capacity: int = CAPACITY) -> list[list[int
         if not path:
             break
         chosen, ways, size = path.pop()
-        for piece in chosen:
-            left[piece] += 1
-        pieces += len(chosen)
+        stock.put_back(*chosen)
         waste -= capacity - sum(chosen)
         pending = size, ways
     return incumbent
