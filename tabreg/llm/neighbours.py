@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tabreg.llm.common import stored
 
-CENTROIDS = 128
+CENTROIDS = 64
 """Centroids of each half."""
 
 SAMPLE = 10_000
@@ -58,16 +58,31 @@ def centroids(points: np.ndarray, count: int, seed: int = 7, rounds: int = 12) -
 
 
 def cells_by_distance(first: np.ndarray, second: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Pairs of centroids by the sum of their distances: the next pair is always beside one already visited."""
-    rows, columns = np.argsort(first, kind="stable"), np.argsort(second, kind="stable")
-    heap, seen = [(first[rows[0]] + second[columns[0]], 0, 0)], {(0, 0)}
+    """Pairs of centroids by the sum of their distances: the heap holds the nearest pair still open of each row."""
+    columns = np.argsort(second, kind="stable").tolist()
+    rest = second[columns].tolist()
+    first = first.tolist()
+    heap = [(distance + rest[0], row, 0) for row, distance in enumerate(first)]
+    heapq.heapify(heap)
     while heap:
-        _, i, j = heapq.heappop(heap)
-        yield int(rows[i]), int(columns[j])
-        for a, b in ((i + 1, j), (i, j + 1)):
-            if a < len(rows) and b < len(columns) and (a, b) not in seen:
-                seen.add((a, b))
-                heapq.heappush(heap, (first[rows[a]] + second[columns[b]], a, b))
+        _, row, place = heap[0]
+        yield row, columns[place]
+        if place + 1 < len(rest):
+            heapq.heapreplace(heap, (first[row] + rest[place + 1], row, place + 1))
+        else:
+            heapq.heappop(heap)
+
+
+def closest(some: np.ndarray, others: np.ndarray, allowed: np.ndarray, k: int) -> Iterator[np.ndarray]:
+    """For each of ``some``, the places of its k nearest allowed ``others``, and of all that rounding could swap with them.
+
+    The matrix product is fast but rounds more than a sum of squared differences.
+    """
+    distances = np.where(allowed, squared(some, others), np.inf)
+    slack = 1e-9 * ((some**2).sum(1) + (others**2).sum(1).max())
+    last = np.partition(distances, min(k, len(others)) - 1, axis=1)[:, min(k, len(others)) - 1]
+    for row, limit in zip(distances, last + slack):
+        yield np.flatnonzero((row <= limit) & (row < np.inf))
 
 
 def nearest(vectors: DataFrame, queries: Column, k: int = 10, share: float = SHARE) -> DataFrame:
@@ -107,6 +122,7 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 10, share: float = SHA
         held[r["row"], r["column"]] = r["count"]
     parts = np.maximum(1, -(-held.sum(1) // GROUP_ROWS))
     wanted = max(LEAST_VISITED, share * total)
+    counts = held.tolist()
 
     @F.pandas_udf("array<struct<row int, part int, columns array<int>>>")
     def visits(batch: pd.Series) -> pd.Series:
@@ -116,9 +132,9 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 10, share: float = SHA
             chosen: dict[int, list[int]] = {}
             reached = 0
             for row, column in cells_by_distance(*distances):
-                if held[row, column]:
+                if counts[row][column]:
                     chosen.setdefault(row, []).append(column)
-                    reached += held[row, column]
+                    reached += counts[row][column]
                 if reached >= wanted:
                     break
             found.append([{"row": r, "part": p, "columns": c} for r, c in chosen.items() for p in range(parts[r])])
@@ -135,11 +151,17 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 10, share: float = SHA
         found = []
         if len(some) and len(others):
             points, ids, columns = np.stack(others["vector"]), others["vec_id"].to_numpy(), others["column"].to_numpy()
-            for query, vector, visited in zip(some["query_id"], some["query"], some["columns"]):
-                near = np.flatnonzero(np.isin(columns, visited) & (ids != query))
-                score = np.sqrt(((points[near] - vector) ** 2).sum(1))
-                best = np.lexsort([ids[near], score])[:k]
-                found.append(pd.DataFrame({"query_id": query, "vec_id": ids[near][best], "score": score[best]}))
+            for start in range(0, len(some), 64):
+                block = some.iloc[start : start + 64]
+                asked_ids, asked_points = block["query_id"].to_numpy(), np.stack(block["query"])
+                visited = np.zeros((len(block), len(books[1])), dtype=bool)
+                for line, chosen in enumerate(block["columns"]):
+                    visited[line, chosen] = True
+                open_ = visited[:, columns] & (asked_ids[:, None] != ids)
+                for line, near in enumerate(closest(asked_points, points, open_, k)):
+                    score = np.sqrt(((points[near] - asked_points[line]) ** 2).sum(1))
+                    best = np.lexsort([ids[near], score])[:k]
+                    found.append(pd.DataFrame({"query_id": asked_ids[line], "vec_id": ids[near][best], "score": score[best]}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
     hits = asked.groupBy("row", "part").cogroup(placed.groupBy("row", "part")).applyInPandas(search, result)
