@@ -103,24 +103,28 @@ def feature_pipeline(spec: FeatureSpec, mode: int = 2, pca_k: int | None = None)
     return Pipeline(stages=feature_stages(spec, mode, pca_k))
 
 
-# More levels than this in one categorical column means an identifier or free
-# text, not a category: the one-hot block, and every width x width statistic
-# after it, would grow with the data.
-MAX_LEVELS = 1000
+def least_rows(mode: int) -> int:
+    """Fewest rows the chain of a mode can be fitted on: principal components need a variance."""
+    return 2 if mode == 3 else 1
 
 
-def check_levels(indexer: StringIndexerModel, cols: Sequence[str], max_levels: int = MAX_LEVELS) -> None:
+def check_levels(indexer: StringIndexerModel, cols: Sequence[str], max_levels: int) -> None:
     wide = {c: len(labels) for c, labels in zip(cols, indexer.labelsArray) if len(labels) > max_levels}
     if wide:
         raise ValueError(f"categorical columns with more than {max_levels} levels: {wide}")
 
 
 def fit_features(train: DataFrame, spec: FeatureSpec, mode: int = 2, pca_k: int | None = None,
-                 max_levels: int = MAX_LEVELS) -> PipelineModel:
-    """Fit the chain of a mode on ``train``; refuses categoricals with too many levels."""
+                 max_levels: int | None = None) -> PipelineModel:
+    """Fit the chain of a mode on ``train``.
+
+    The vector has a slot for every level. A caller that fears identifiers or
+    free text among the categoricals can have wide ones refused.
+    """
     stages = feature_stages(spec, mode, pca_k)
     indexer = stages[0].fit(train)
-    check_levels(indexer, spec.categorical, max_levels)
+    if max_levels is not None:
+        check_levels(indexer, spec.categorical, max_levels)
     rest = Pipeline(stages=stages[1:]).fit(indexer.transform(train))
     return PipelineModel([indexer] + rest.stages)
 

@@ -67,42 +67,49 @@ def fit_candidates(data: DataFrame, features: str, label: str, grid: Sequence[Ca
     return out
 
 
-def score_candidates(valid: DataFrame, fitted: Sequence, label: str) -> tuple[list[float], int]:
-    """Held-out RMSE of every model in one pass, and the held-out row count."""
+def score_candidates(valid: DataFrame, fitted: Sequence, label: str) -> list[float]:
+    """Held-out RMSE of every model in one pass."""
     scored = valid
     for i, m in enumerate(fitted):
         scored = m.copy().setPredictionCol(f"__p{i}").transform(scored)
     aggs = [F.sqrt(F.avg(F.pow(F.col(label) - F.col(f"__p{i}"), 2))).alias(f"r{i}") for i in range(len(fitted))]
-    row = scored.agg(F.count(F.lit(1)).alias("n"), *aggs).first()
-    return [row[f"r{i}"] for i in range(len(fitted))], row["n"]
+    row = scored.agg(*aggs).first()
+    return [row[f"r{i}"] for i in range(len(fitted))]
 
 
 def fold_scores(rows: DataFrame, fit_chain: Callable[[DataFrame], PipelineModel], features: str, label: str,
                 grid: Sequence[Candidate], folds: int = 5, fold_col: str = "fold", parallelism: int = 5,
-                key: str | None = None) -> list[dict]:
+                least_rows: int = 1) -> list[dict]:
     """Per candidate and fold: rows fitted on, rows held out, held-out RMSE.
 
+    A fold without held-out rows, or with fewer than ``least_rows`` to fit on, has no RMSE.
+
     Each running fold caches its transformed rows, so ``parallelism`` also
     bounds the cache to that many folds' training rows at a time.
     """
 
+    sizes = {r[fold_col]: r["count"] for r in rows.groupBy(fold_col).count().collect()}
+
     def one(f: int) -> list[dict]:
+        n_valid = sizes.get(f, 0)
+        n_fit = sum(sizes.values()) - n_valid
+        rmse = held_out_rmse(f) if n_valid and n_fit >= least_rows else [None] * len(grid)
+        return [
+            {"grid_index": i, "fold": f, "n_fit": n_fit, "n_valid": n_valid, "rmse": rmse[i]}
+            for i in range(len(grid))
+        ]
+
+    def held_out_rmse(f: int) -> list[float]:
         fit_rows = rows.where(F.col(fold_col) != f)
         valid_rows = rows.where(F.col(fold_col) == f)
         chain = fit_chain(fit_rows)
         fit_data = chain.transform(fit_rows).select(features, label).persist()
         valid_data = chain.transform(valid_rows).select(features, label).persist()
         try:
-            n_fit = fit_data.count()
-            fitted = fit_candidates(fit_data, features, label, grid)
-            rmse, n_valid = score_candidates(valid_data, fitted, label)
+            return score_candidates(valid_data, fit_candidates(fit_data, features, label, grid), label)
         finally:
             fit_data.unpersist()
             valid_data.unpersist()
-        return [
-            {"grid_index": i, "fold": f, "n_fit": n_fit, "n_valid": n_valid, "rmse": rmse[i]}
-            for i in range(len(grid))
-        ]
 
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, folds))) as pool:
         parts = list(pool.map(one, range(folds)))
@@ -110,15 +117,15 @@ def fold_scores(rows: DataFrame, fit_chain: Callable[[DataFrame], PipelineModel]
 
 
 def mean_scores(per_fold: Sequence[dict], grid: Sequence[Candidate]) -> list[dict]:
-    """Unweighted mean of each candidate's fold RMSEs."""
+    """Unweighted mean of each candidate's fold RMSEs; null if no fold has one."""
     out = []
     for i, (reg, alpha, iters) in enumerate(grid):
-        vals = [r["rmse"] for r in per_fold if r["grid_index"] == i]
+        vals = [r["rmse"] for r in per_fold if r["grid_index"] == i and r["rmse"] is not None]
         out.append({"grid_index": i, "reg_param": reg, "elastic_net_param": alpha, "max_iter": iters,
-                    "mean_rmse": sum(vals) / len(vals)})
+                    "mean_rmse": sum(vals) / len(vals) if vals else None})
     return out
 
 
 def best_candidate(means: Sequence[dict]) -> dict:
-    """Lowest mean RMSE; the lowest grid index wins ties."""
-    return min(means, key=lambda r: (r["mean_rmse"], r["grid_index"]))
+    """Lowest mean RMSE; the lowest grid index wins ties, and wins if there are no scores."""
+    return min(means, key=lambda r: (r["mean_rmse"] is None, r["mean_rmse"] or 0.0, r["grid_index"]))

@@ -15,22 +15,14 @@ def parsed_lines(spark: SparkSession, folder: str) -> DataFrame:
     return csv_export.parse_lines(read_table(spark, folder, LINES))
 
 
-def ingest(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Write accepted rows and the quarantine as tables; return both, read back."""
-    parsed = write_table(parsed_lines(spark, folder), work_path(spark, "parsed_lines"))
-    good = write_table(csv_export.accepted(parsed), work_path(spark, "ingested"))
-    bad = write_table(csv_export.quarantine(parsed), work_path(spark, "quarantine"))
-    return good, bad
-
-
 def csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed student rows of every accepted CSV line, by header name."""
-    return ingest(spark, folder)[0]
+    """Typed student rows of every accepted CSV line, by header name; written as a table."""
+    return write_table(csv_export.accepted(parsed_lines(spark, folder)), work_path(spark, "ingested"))
 
 
 def csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Every rejected CSV line with the first reason that applies."""
-    return ingest(spark, folder)[1]
+    """Every rejected CSV line with the first reason that applies; written as a table."""
+    return write_table(csv_export.quarantine(parsed_lines(spark, folder)), work_path(spark, "quarantine"))
 
 
 def csv_schema_inference(spark: SparkSession, folder: str) -> DataFrame:

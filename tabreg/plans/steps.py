@@ -135,14 +135,14 @@ def tune(train: DataFrame, mode: int = 2, seed: int = 7, folds: int = 5, paralle
     if mode == 3 and pca_k is None:
         pca_k = pca_k_of(fit_chain(train, 3))
     per_fold = fold_scores(rows, lambda df: fit_chain(df, mode, pca_k), vec, STUDY.label, grid,
-                           folds=folds, parallelism=parallelism)
+                           folds=folds, parallelism=parallelism, least_rows=feat.least_rows(mode))
     means = mean_scores(per_fold, grid)
     return Tuned(per_fold, means, best_candidate(means), mode=mode, pca_k=pca_k)
 
 
-def refit(tuned: Tuned, train: DataFrame) -> Tuned:
-    """Refit the winning candidate's chain and linear model on all training rows."""
-    chain = fit_chain(train, tuned.mode, tuned.pca_k)
+def refit(tuned: Tuned, train: DataFrame, chain: PipelineModel | None = None) -> Tuned:
+    """Refit the winning candidate on all training rows, with their feature chain if it is fitted already."""
+    chain = chain or fit_chain(train, tuned.mode, tuned.pca_k)
     data = chain.transform(train)
     b = tuned.best
     tuned.chain = chain

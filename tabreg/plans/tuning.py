@@ -40,10 +40,14 @@ def cv_fold_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def best_model(spark: SparkSession, folder: str) -> DataFrame:
     """Winning candidate refitted on all training rows, with train and test metrics."""
-    tuned, train, test = _tuned(spark, folder)
+    return tuned_metrics(*_tuned(spark, folder))
+
+
+def tuned_metrics(tuned: Tuned, train: DataFrame, test: DataFrame) -> DataFrame:
+    """One row: the winning parameters and the refitted model's metrics on both splits."""
     m = split_metric_row(tuned, train, test)
     b = tuned.best
-    return spark.createDataFrame(
+    return train.sparkSession.createDataFrame(
         [(b["reg_param"], b["elastic_net_param"], b["max_iter"], m["rmse_train"], m["rmse_test"],
           m["mae_train"], m["mae_test"], m["r2_train"], m["r2_test"])],
         "reg_param double, elastic_net_param double, max_iter int, rmse_train double, rmse_test double, "
@@ -87,7 +91,11 @@ def residual_density(spark: SparkSession, folder: str) -> DataFrame:
 
 def actual_vs_predicted_density(spark: SparkSession, folder: str) -> DataFrame:
     """Joint density of held-out prediction and GPA, with the ideal line's ends."""
-    res = _residuals_table(spark, folder)
+    return density_with_ideal_line(_residuals_table(spark, folder))
+
+
+def density_with_ideal_line(res: DataFrame) -> DataFrame:
+    """Joint density of prediction and label; the ideal line runs from the smallest label to the largest."""
     dens = dist.kde_2d(res, "prediction", STUDY.label)
     ends = res.agg(F.min(STUDY.label).alias("lo"), F.max(STUDY.label).alias("hi")).first()
     return dens.select("*", F.lit(ends["lo"]).cast("double").alias("ideal_lo"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -67,8 +68,8 @@ def read_batches(spark: SparkSession, out: str, schema: StructType | str | None
     """All written batches, with their ``batch_id``; empty if nothing was written."""
     try:
         return spark.read.parquet(out)
-    except Exception:
-        if schema is None:
+    except AnalysisException as error:
+        if schema is None or error.getCondition() != "PATH_NOT_FOUND":
             raise
         s = spark.createDataFrame([], schema)
         return s.withColumn("batch_id", F.lit(0))

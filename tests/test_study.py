@@ -1,8 +1,58 @@
 """The whole study per run request, and resuming a study stopped part-way."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from tabreg.functions.derive import add_study_features
+from tabreg.operators import features
+from tabreg.operators.sampling import train_test_split
 from tabreg.plans import profile, study
+from tabreg.plans.data import complete, complete_records
+from tabreg.spec import STUDY
+
+
+def few_complete_records(spark, folder, n_train, n_test):
+    """Stored records of which so many fall to each side of the seeded split."""
+    rows = complete(train_test_split(add_study_features(
+        spark.read.parquet(f"{folder}/student_records.parquet").dropDuplicates([STUDY.key])), seed=7, key=STUDY.key))
+    train = rows.where("split = 'train'").orderBy(STUDY.key).limit(n_train)
+    test = rows.where("split = 'test'").orderBy(STUDY.key).limit(n_test)
+    kept = [r[0] for r in train.unionByName(test).select(STUDY.key).collect()]
+    table = spark.read.parquet(f"{folder}/student_records.parquet").dropDuplicates([STUDY.key])
+    return table.where(F.col(STUDY.key).isin(kept))
+
+
+@pytest.mark.parametrize("n_train, n_test, mode", [(5, 2, 3), (1, 0, 2)])
+def test_few_training_rows_are_enough(spark, sf0001, n_train, n_test, mode):
+    summary, tables = study.run_study(spark, few_complete_records(spark, sf0001, n_train, n_test), mode=mode)
+    assert summary["n_sampled"] == n_train + n_test
+    assert summary["best_max_iter"] in (50, 100)
+    assert (summary["rmse_test"] is None) == (n_test == 0)
+    assert tables["tuned_metrics"].first()["rmse_train"] is not None
+    assert tables["top_coefficients"].count() == 10
+
+
+def test_a_finished_study_fits_nothing_again(spark, sf0001, tmp_path, monkeypatch):
+    rows = few_complete_records(spark, sf0001, 60, 20)
+    first, tables = study.run_study(spark, rows, mode=3, out_root=str(tmp_path))
+    assert tables["scree"].where("retained").agg(F.max("cumulative")).first()[0] >= 0.95
+    assert {"ideal_lo", "ideal_hi"} <= set(tables["actual_vs_predicted"].columns)
+
+    def refuse(*args, **kwargs):
+        raise AssertionError("fitted again")
+
+    for name in ("fit_chain", "leaderboard", "tune", "refit"):
+        monkeypatch.setattr(study, name, refuse)
+    again, _ = study.run_study(spark, rows, mode=3, out_root=str(tmp_path))
+    assert again == first
+
+
+def test_many_levels_fit_unless_a_limit_is_asked_for(spark, sf001):
+    rows = complete_records(spark, sf001).withColumn("Locale", F.pmod(F.xxhash64(STUDY.key), F.lit(1500)).cast("string"))
+    names = features.feature_names(features.fit_features(rows, STUDY), STUDY)
+    assert sum(n.startswith("Locale_") for n in names) > 1000
+    with pytest.raises(ValueError):
+        features.fit_features(rows, STUDY, max_levels=1000)
 
 
 def test_gpa_study_rows(spark, sf0001):
