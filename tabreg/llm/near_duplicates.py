@@ -15,21 +15,26 @@ texts agree in a place with a chance equal to their Jaccard similarity.
    paired with the most similar text of another component. What is confirmed
    to be alike joins into components, which leaves few of them.
 4. Then every pair that shares a bucket and still lies in different
-   components is compared by its sketches, inside the tasks, and those that
-   could be alike are verified. Pairs within a component need no test: they
-   cannot change it. So no bucket is capped and no pair list is written out.
+   components is compared by its sketches, inside the tasks. Only texts with a
+   pair that could be alike are fetched in full, and those pairs verified.
+   Pairs within a component need no test: they cannot change it. So no bucket
+   is capped and no pair list is written out.
+
+A large bucket is cut into blocks, and each pair of blocks is compared by
+itself, so what a task holds does not grow with the bucket.
 
 Links count only if the full shingle sets confirm them.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabreg.llm.common import documents, small, stored
@@ -50,7 +55,10 @@ PIVOTS = 16
 """Texts of a bucket that the others are first compared with."""
 
 BUCKET_ROWS = 20_000
-"""Texts of a bucket compared in one task."""
+"""Texts of a bucket compared at a time."""
+
+BUCKET_SHINGLES = 16_000_000
+"""Shingles of the texts of a bucket compared at a time."""
 
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -140,60 +148,73 @@ def by_bucket(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def agreement(some: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """The share of places in which each of ``some`` agrees with each of ``others``."""
-    return np.stack([(others == one).mean(axis=1) for one in some])
+    """The number of places in which each of ``some`` agrees with each of ``others``, given with a row per place."""
+    places = np.zeros((len(some), others.shape[1]), np.uint8)
+    for place, values in enumerate(others):
+        places += (some[:, place, None] == values).view(np.uint8)
+    return places
 
 
 TURNS = ("few", "few", "best", "best", "every")
 """With what each text of a bucket is paired, turn by turn."""
 
+LEAST_PLACES = math.ceil(LEAST_AGREEMENT * SKETCH)
 
-def proposals(rows: pd.DataFrame, turn: str) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of one bucket that lie in different components and could be alike.
 
-    In the turn ``every``, all of them are verified here, each in the first
-    bucket that it shares, and only links are returned. The other turns
-    return one unverified pair per text, the best of all texts or of a few.
-    """
-    nodes, groups = rows["node"].to_numpy(), rows["root"].to_numpy()
-    table = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(len(rows), SKETCH)
-    if turn == "few":
-        pivots = np.unique(np.linspace(0, len(rows) - 1, PIVOTS).astype(int))
-        alike = agreement(table[pivots], table)
-        alike[groups[pivots][:, None] == groups[None, :]] = 0
-        best = alike.argmax(axis=0)
-        fits = alike[best, np.arange(len(rows))] >= LEAST_AGREEMENT
-        return nodes[fits], nodes[pivots[best[fits]]]
-    values, counts = np.unique(groups, return_counts=True)
-    rest = np.flatnonzero(groups != values[counts.argmax()])
-    left, right = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-    for start in range(0, len(rest), 64):
-        some = rest[start : start + 64]
-        alike = agreement(table[some], table)
-        alike[groups[some][:, None] == groups[None, :]] = 0
-        if turn == "best":
-            alike[alike < alike.max(axis=1, keepdims=True)] = 0
-        a, b = np.nonzero(alike >= LEAST_AGREEMENT)
-        if turn == "best":
-            a, first = np.unique(a, return_index=True)
-            b = b[first]
-        else:
-            links = linked_here(rows, some[a], b)
-            a, b = a[links], b[links]
-        left.append(nodes[some[a]])
-        right.append(nodes[b])
-    return np.concatenate(left), np.concatenate(right)
+def sketch_table(rows: pd.DataFrame) -> np.ndarray:
+    return np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(len(rows), SKETCH)
+
+
+def with_pivots(rows: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each text of a bucket with the most similar of a few, if that lies in another component and could be alike."""
+    groups, table = rows["root"].to_numpy(), sketch_table(rows)
+    pivots = np.unique(np.linspace(0, len(rows) - 1, PIVOTS).astype(int))
+    alike = agreement(table[pivots], np.ascontiguousarray(table.T))
+    alike[groups[pivots][:, None] == groups[None, :]] = 0
+    best = alike.argmax(axis=0)
+    fits = np.flatnonzero(alike[best, np.arange(len(rows))] >= LEAST_PLACES)
+    yield fits, pivots[best[fits]]
+
+
+def compared(rows: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Some ``first`` rows at a time, all ``second`` rows, and in how many places they agree: 0 within a component."""
+    groups, table = rows["root"].to_numpy(), sketch_table(rows)
+    first, second = np.flatnonzero(rows["first"]), np.flatnonzero(rows["second"])
+    others = np.ascontiguousarray(table[second].T)
+    for start in range(0, len(first) if len(second) else 0, 64):
+        some = first[start : start + 64]
+        alike = agreement(table[some], others)
+        alike[groups[some][:, None] == groups[second][None, :]] = 0
+        yield some, second, alike
+
 
+def best_matches(rows: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each first row with the most similar second one, if they could be alike."""
+    for some, second, alike in compared(rows):
+        best = alike.argmax(axis=1)
+        fits = np.flatnonzero(alike[np.arange(len(some)), best] >= LEAST_PLACES)
+        yield some[fits], second[best[fits]]
 
-def linked_here(rows: pd.DataFrame, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Which pairs of rows are alike by their full sets and share no earlier bucket."""
+
+def could_be_alike(rows: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs with similar sketches that share no earlier bucket."""
     bands = np.stack(rows["bands"])
-    here = int((bands[0] == rows["key"].iloc[0]).argmax())
-    links = (bands[left] == bands[right]).argmax(axis=1) == here
+    here = int((bands == rows["key"].iloc[0]).any(axis=0).argmax())
+    for some, second, alike in compared(rows):
+        a, b = np.nonzero(alike >= LEAST_PLACES)
+        a, b = some[a], second[b]
+        earlier = np.zeros(len(a), bool)
+        for band in range(here):
+            earlier |= bands[a, band] == bands[b, band]
+        yield a[~earlier], b[~earlier]
+
+
+def links_of(rows: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs that could be alike and are so by their full sets."""
     sets = rows["shingles"].to_numpy()
-    for i in np.flatnonzero(links):
-        links[i] = similar_sets(sets[left[i]], sets[right[i]])
-    return links
+    for a, b in could_be_alike(rows):
+        links = np.fromiter((similar_sets(sets[i], sets[j]) for i, j in zip(a, b)), bool, len(a))
+        yield a[links], b[links]
 
 
 def similar_sets(left: bytes, right: bytes) -> bool:
@@ -208,13 +229,17 @@ def similar_sets(left: bytes, right: bytes) -> bool:
 def proposed(members: DataFrame, turn: str) -> DataFrame:
     """Distinct pairs ``a`` > ``b`` from ``key``, ``part``, ``node``, ``root`` and what the turn compares."""
 
+    compare = {"few": with_pivots, "best": best_matches, "every": links_of}[turn]
+
     def propose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found: list[tuple[np.ndarray, np.ndarray]] = []
         size = 0
         for rows in by_bucket(batches):
             if len(rows) > 1:
-                found.append(proposals(rows, turn))
-                size += len(found[-1][0])
+                nodes = rows["node"].to_numpy()
+                for a, b in compare(rows):
+                    found.append((nodes[a], nodes[b]))
+                    size += len(a)
             if size > 100_000 or len(found) > 10_000:
                 yield pairs(found)
                 found, size = [], 0
@@ -232,6 +257,71 @@ def proposed(members: DataFrame, turn: str) -> DataFrame:
     )
 
 
+def load(texts: Column, shingles: Column) -> Column:
+    """How many times so many texts fill what is compared at a time."""
+    return F.greatest(texts / BUCKET_ROWS, shingles / BUCKET_SHINGLES)
+
+
+def in_blocks(rows: DataFrame) -> DataFrame:
+    """The rows of buckets, with a ``part`` for each pair of blocks in which a row is compared.
+
+    A bucket that fits stays whole. Of others, the texts of the largest
+    component and all the rest are cut into blocks of half of what fits.
+    Every two blocks make a part, and so does each block of the rest by
+    itself; only the largest component is not compared with itself.
+    ``first`` and ``second`` tell which rows of a part are to be compared.
+    """
+    groups = rows.groupBy("key", "root").agg(F.count("*").alias("texts"), F.sum("n_shingles").alias("shingles"))
+    sizes = groups.groupBy("key").agg(
+        F.max(F.struct("texts", "root", "shingles")).alias("main"), F.sum("texts").alias("texts"), F.sum("shingles").alias("shingles")
+    )
+    rest = load(F.col("texts") - F.col("main.texts"), F.col("shingles") - F.col("main.shingles"))
+    counts = sizes.select(
+        "key", F.col("main.root").alias("main"), (load(F.col("texts"), F.col("shingles")) <= 1).alias("whole"),
+        F.ceil(2 * rest).alias("n_rest"), F.ceil(2 * load(F.col("main.texts"), F.col("main.shingles"))).alias("n_main"),
+    )
+    in_main, whole, total = F.col("root") == F.col("main"), F.col("whole"), F.col("n_rest") + F.col("n_main")
+    place = F.xxhash64("node")
+    block = F.when(in_main, F.col("n_rest") + F.pmod(place, "n_main")).otherwise(F.pmod(place, "n_rest"))
+    partners = F.sequence(F.lit(0).cast("long"), F.when(in_main, F.col("n_rest")).otherwise(total) - 1)
+    low, high = F.least("block", "partner"), F.greatest("block", "partner")
+    return (
+        rows.join(counts, "key")
+        .withColumn("block", block)
+        .withColumn("partner", F.explode(F.when(whole, F.array(F.col("block"))).otherwise(partners)))
+        .select(
+            "key", F.when(whole, 0).otherwise(low * total + high).alias("part"), "node", "root",
+            F.when(whole, ~in_main).otherwise(F.col("block") == low).alias("first"),
+            (whole | (F.col("block") == high)).alias("second"),
+        )
+    )
+
+
+def worth_fetching(members: DataFrame) -> DataFrame:
+    """The rows of ``in_blocks`` that have a pair whose sketches are similar."""
+    columns = ["key", "part", "node", "root", "first", "second"]
+
+    def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: list[pd.DataFrame] = []
+        for rows in by_bucket(batches):
+            if len(rows) > 1:
+                wanted = np.zeros(len(rows), bool)
+                for a, b in could_be_alike(rows):
+                    wanted[a] = wanted[b] = True
+                if wanted.any():
+                    held.append(rows.loc[wanted, columns].drop_duplicates())
+            if len(held) > 1000:
+                yield pd.concat(held)
+                held = []
+        if held:
+            yield pd.concat(held)
+
+    return (
+        members.repartition("key", "part").sortWithinPartitions("key", "part", "node")
+        .mapInPandas(pick, "key long, part long, node long, root long, first boolean, second boolean")
+    )
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
 
@@ -261,36 +351,32 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     nodes = stored(
         described.join(small(heads.select(F.col("node").alias("doc_id")).distinct()), "doc_id", "left_semi")
         .where("n_shingles > 0")
-        .select(F.col("doc_id").alias("node"), "bands", "sketch"),
+        .select(F.col("doc_id").alias("node"), "n_shingles", "bands", "sketch"),
         "nodes",
     )
-    rows = nodes.select("node", F.explode("bands").alias("key"))
+    rows = nodes.select("node", "n_shingles", F.explode("bands").alias("key"))
     shared = rows.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     buckets = stored(rows.join(shared, "key"), "buckets")
     looked_up = small(stored(buckets.select(F.col("node").alias("doc_id")).distinct(), "candidates"))
     sets = stored(shingled(docs.join(looked_up, "doc_id", "left_semi")), "shingle-sets")
     drawings = nodes.select("node", "sketch")
+    banded = nodes.select("node", "sketch", "bands")
 
     roots = stored(buckets.select("node", F.col("node").alias("root")).distinct(), "roots")
     for number, turn in enumerate(TURNS):
         grouped = buckets.join(roots, "node")
         split = grouped.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
         open_rows = grouped.join(split.select("key"), "key")
-        parts = F.ceil(F.col("size") / BUCKET_ROWS).cast("int")
-        if turn != "few":
-            main = open_rows.groupBy("key", "root").count().groupBy("key").agg(F.max_by("root", "count").alias("main"))
-            own = F.array(F.pmod(F.xxhash64("node"), parts).cast("int"))
-            everywhere = F.sequence(F.lit(0), parts - 1)
-            open_rows = open_rows.join(main, "key").withColumn(
-                "part", F.explode(F.when(F.col("root") == F.col("main"), own).otherwise(everywhere))
-            )
-        else:
+        if turn == "few":
             chosen = F.max_by(F.struct("key", "size"), F.struct("size", F.xxhash64("key", F.lit(number))))
             open_rows = open_rows.groupBy("node", "root").agg(chosen.alias("bucket")).select("node", "root", "bucket.*")
-            open_rows = open_rows.withColumn("part", F.pmod(F.xxhash64("node", F.lit(number)), parts).cast("int"))
-        open_rows = open_rows.select("key", "part", "node", "root")
+            part = F.pmod(F.xxhash64("node", F.lit(number)), F.ceil(F.col("size") / BUCKET_ROWS))
+            open_rows = open_rows.select("key", part.alias("part"), "node", "root")
+        else:
+            open_rows = in_blocks(open_rows)
         if turn == "every":
-            links = proposed(open_rows.join(nodes, "node").join(sets, "node"), turn)
+            fetched = stored(worth_fetching(open_rows.join(banded, "node")), "similar-sketches")
+            links = proposed(fetched.join(banded, "node").join(sets, "node"), turn)
         else:
             links = confirmed(stored(proposed(open_rows.join(drawings, "node"), turn), "pairs"), sets)
         root_of = roots.select(F.col("node").alias("of"), "root")
