@@ -7,12 +7,19 @@ secret key and the original, so one person's data stays recognisably the same
 everywhere. Two originals never share a surrogate, and none is a value that
 occurs in the texts: such collisions are found and drawn again.
 
+Names get a surrogate word by word, so "Mr John Smith" and "Mr Smith" stay
+related. Words of a name found with a title are also replaced where they stand
+without one in the same text.
+
 Everything is built-in Spark SQL. Only texts with personal data are joined
 with their replacements.
 """
 
 from __future__ import annotations
 
+import hashlib
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +29,12 @@ OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 FEMALE = "Mrs|Ms|Miss|Frau|Señora|Madame|Mme|Госпожа"
 MALE = "Mr|Herrn|Herr|Señor|Monsieur|Господин"
 
+TITLE = rf"(?:{FEMALE}|{MALE})\.? "
+NAME = r"\p{Lu}(?!\.)[\p{L}\p{M}]*+(?:['’]\p{Lu}[\p{L}\p{M}]*+|-\p{L}[\p{L}\p{M}]*+)*+"
+"""One word of a name, such as Smith, O'Brien or Anne-Marie, but no initial."""
+BETWEEN = r"(?:(?:(?:\p{Lu}\.)+|van|von|der|den|de|del|la|le|di|da|du|ter|zu|bin|al) ?)*+"
+"""Initials and particles before a word of a name."""
+
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]++\.)+\p{L}{2,}",
     "ip": rf"(?<![\d.])(?:{OCTET}\.){{3}}{OCTET}(?!\.?\d)",
@@ -30,7 +43,7 @@ PATTERNS = {
     "iban": r"(?<![A-Za-z\d])[A-Z]{2}\d{2}(?: ?\d{4}){3,6}(?: ?\d{1,3})?(?![A-Za-z\d])",
     "phone": r"(?<![A-Za-z\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
     r"|(?<![A-Za-z\d+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\d)",
-    "name": rf"(?<!\p{{L}})(?:{FEMALE}|{MALE})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
+    "name": rf"(?<!\p{{L}}){TITLE}{BETWEEN}{NAME}(?: {BETWEEN}{NAME})*",
 }
 """What each kind looks like. Where two kinds could match, the earlier one does."""
 
@@ -49,8 +62,8 @@ LATIN, CYRILLIC = "abdeiklmnorstv", "абдеиклмнорств"
 
 
 def kind_of(value: Column) -> Column:
-    """The first kind that the whole value has the form of."""
-    kind = F.lit(None).cast("string")
+    """The first kind that the whole value has the form of; a single word is a name."""
+    kind = F.lit("name")
     for name, pattern in reversed(PATTERNS.items()):
         kind = F.when(value.rlike(f"^(?:{pattern})$"), name).otherwise(kind)
     return kind
@@ -87,20 +100,62 @@ def with_check_digit(digits: Column) -> Column:
     return F.concat(body, ((10 - total % 10) % 10).cast("string"))
 
 
-def new_name(value: Column, key: str, attempt: Column) -> Column:
-    """The title, and a made-up word for each name after it: the same for the same name of the same gender."""
-    female = value.rlike(f"^(?:{FEMALE})")
+def new_name(name: Column, key: str, attempt: Column) -> Column:
+    """A made-up word in the script of the name. Each attempt draws from 16 times as many."""
+    stream = F.sha2(F.concat_ws("|", F.lit(key), attempt.cast("string"), name), 512)
     syllables = F.array(*[F.lit(s) for s in SYLLABLES])
+    parts = F.transform(F.sequence(F.lit(0), 3 + attempt), lambda i: F.get(syllables, number(stream, i) % len(SYLLABLES)))
+    latin = F.concat(F.array_join(parts, ""), F.lit("n"))
+    return F.initcap(F.when(name.rlike(r"\p{IsCyrillic}"), F.translate(latin, LATIN, CYRILLIC)).otherwise(latin))
+
+
+def new_initials(text: Column, key: str) -> Column:
+    """The text between the words of a name, with other initials."""
+    for letters in (string.ascii_uppercase, "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЩЭЮЯ"):
+        turn = 1 + int(hashlib.sha256(key.encode()).hexdigest(), 16) % (len(letters) - 1)
+        text = F.translate(text, letters, letters[turn:] + letters[:turn])
+    return text
+
+
+def words_of(name: Column) -> Column:
+    return F.regexp_extract_all(F.regexp_replace(name, f"^{TITLE}", ""), F.lit(NAME), F.lit(0))
 
-    def word(name: Column) -> Column:
-        stream = F.sha2(F.concat_ws("|", F.lit(key), attempt.cast("string"), female.cast("string"), name), 256)
-        parts = [F.get(syllables, number(stream, F.lit(i)) % len(SYLLABLES)) for i in range(4)]
-        latin = F.initcap(F.concat(*parts, F.when(female, "na").otherwise("n")))
-        cyrillic = F.initcap(F.translate(F.lower(latin), LATIN, CYRILLIC))
-        return F.when(name.rlike(r"\p{IsCyrillic}"), cyrillic).otherwise(latin)
 
-    words = F.split(value, " ")
-    return F.array_join(F.transform(words, lambda w, i: F.when(i == 0, w).otherwise(word(w))), " ")
+def titled(found: Column) -> Column:
+    return F.filter(found, lambda value: value.rlike(f"^{TITLE}"))
+
+
+def pattern_for(found: Column) -> Column:
+    """All kinds, and the words of the names that were found with a title."""
+    words = F.array_distinct(F.flatten(F.transform(titled(found), words_of)))
+    bare = F.concat(F.lit(ANY + r"|(?<![\p{L}\p{N}])(?:"), F.array_join(F.sort_array(words, False), "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    return F.when(F.size(words) > 0, bare).otherwise(ANY)
+
+
+def units(mentions: DataFrame, key: str) -> DataFrame:
+    """What gets a surrogate of its own: each word of a name, and every other value as a whole.
+
+    ``before`` is the text that precedes a word within its name, and ``after``
+    the ending of women's names. A name without a title follows those with one.
+    """
+    value = F.col("value")
+
+    def borne(titles: str) -> Column:
+        return F.exists("names", lambda name: name.rlike(f"^(?:{titles})") & F.array_contains(words_of(name), value))
+
+    title = F.regexp_extract(value, f"^{TITLE}", 0)
+    named = (title != "") | value.rlike(f"^{NAME}$")
+    female = F.when(title != "", value.rlike(f"^(?:{FEMALE})")).otherwise(borne(FEMALE) & ~borne(MALE))
+    gaps = F.split(F.regexp_replace(value, f"^{TITLE}", ""), NAME, -1)
+    ending = F.when(named & female, F.when(value.rlike(rf"\p{{IsCyrillic}}[\p{{L}}-]*$"), "а").otherwise("a")).otherwise("")
+    return mentions.select(
+        "of", "place", title.alias("title"), F.when(named, gaps).alias("gaps"), ending.alias("after"),
+        F.posexplode(F.when(named, words_of(value)).otherwise(F.array(value))).alias("nth", "value"),
+    ).select(
+        "of", "place", "nth", "value", "after",
+        F.concat(F.when(F.col("nth") == 0, F.col("title")).otherwise(""),
+                 F.coalesce(new_initials(F.get("gaps", F.col("nth")), key), F.lit(""))).alias("before"),
+    )
 
 
 def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
@@ -123,7 +178,8 @@ def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
 def assigned(values: DataFrame, key: str) -> DataFrame:
     """``value`` and ``replacement`` for distinct rows of ``value``: no two alike, and none equal to a value."""
     now = stored(values.select("value", kind_of(F.col("value")).alias("kind"), F.lit(0).alias("attempt")), "personal-data")
-    taken = now.select(F.col("value").alias("replacement"), F.lit(True).alias("real"))
+    either = F.array("value", F.when(F.col("kind") == "name", F.regexp_replace("value", "[aа]$", "")).otherwise(F.col("value")))
+    taken = now.select(F.explode(F.array_distinct(either)).alias("replacement"), F.lit(True).alias("real")).distinct()
     while True:
         drawn = stored(
             now.withColumn("replacement", surrogate(F.col("kind"), F.col("value"), F.col("attempt"), key)), "surrogates"
@@ -152,16 +208,22 @@ def pseudonymised(docs: DataFrame, key: str, into: str = "text", count: str = "n
     found = F.when(text_of().rlike(HINT), F.regexp_extract_all(text_of(), F.lit(ANY), F.lit(0)))
     rows = docs.select(F.struct("*").alias("doc"), F.coalesce(found, F.array().cast("array<string>")).alias("found"))
     digest = F.sha2(F.col("doc.text"), 256)
+    every = F.when(F.size(titled(F.col("found"))) > 0, F.regexp_extract_all("doc.text", pattern_for(F.col("found")), F.lit(0)))
     mentions = stored(
-        rows.where(F.size("found") > 0).select(digest.alias("of"), "found").groupBy("of").agg(F.first("found").alias("found")),
+        rows.where(F.size("found") > 0)
+        .select(digest.alias("of"), F.struct(F.coalesce(every, "found").alias("values"), titled(F.col("found")).alias("names")).alias("found"))
+        .groupBy("of").agg(F.first("found").alias("found")),
         "mentions",
-    ).select("of", F.posexplode("found").alias("place", "value"))
+    ).select("of", F.col("found.names").alias("names"), F.posexplode("found.values").alias("place", "value"))
+    parts = stored(units(mentions, key), "parts-of-values")
     replaced = (
-        mentions.join(assigned(mentions.select("value").distinct(), key), "value")
+        parts.join(assigned(parts.select("value").distinct(), key), "value")
+        .groupBy("of", "place")
+        .agg(F.sort_array(F.collect_list(F.struct("nth", F.concat("before", "replacement", "after").alias("new")))).alias("parts"))
         .groupBy("of")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "replacement"))).alias("new"))
+        .agg(F.sort_array(F.collect_list(F.struct("place", F.array_join("parts.new", "").alias("replacement")))).alias("new"))
     )
-    gaps = F.split(F.col("doc.text"), ANY, -1)
+    gaps = F.split(F.col("doc.text"), pattern_for(F.col("found")), -1)
     text = F.array_join(
         F.zip_with(gaps, "new", lambda gap, new: F.concat(gap, F.coalesce(new.replacement, F.lit("")))), ""
     )
