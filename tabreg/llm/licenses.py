@@ -1,6 +1,8 @@
 """Licences of files: notices matched to templates by sparse TF-IDF cosine, and inherited from the nearest directory.
 
-A file's own licence is the template nearest to one of its lines that speak of
+Licence files as a whole, and the comment at the head of other files, are held
+against full licence texts and standard headers. Where none is contained, a
+file's own licence is the template nearest to one of its lines that speak of
 licences or copyright. A file without one takes the licence of the nearest
 directory above it that holds a recognised licence file.
 """
@@ -11,6 +13,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from pathlib import Path
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -31,6 +34,7 @@ TEMPLATES = {
     "AGPL-3.0": ["Licensed under the GNU Affero General Public License, version 3."],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "BSD-3-Clause": ["Use of this source code is governed by a BSD-style license", "Licensed under the BSD 3-Clause License"],
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License"],
     "ISC": ["Licensed under the ISC License"],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "Licensed under the Creative Commons Attribution 4.0 International License"],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
@@ -44,11 +48,46 @@ LICENCE_FILE = r"(?i)^(?:licen[sc]e|copying|unlicense)(?:[._-].*)?$"
 TERM = re.compile(r"[a-z0-9]+")
 LEAST_SIMILARITY = 0.6
 
+HEADER = r"^(?:#!.*\n)?\s*((?:[ \t]*(?:#|//|/\*|\*|--|;|%|<!--).*(?:\n|$))+)"
+"""The comment at the head of a file."""
+LEAST_CONTAINED = 0.9
+"""Least share of a full text's three-word sequences that a file with this licence has."""
+
 
 def terms(text: str) -> Counter:
     return Counter(TERM.findall(text.lower()))
 
 
+def sequences(text: str) -> frozenset[tuple[str, ...]]:
+    """The three-word sequences of a text, without its copyright lines, which name the holder."""
+    words = TERM.findall(re.sub(r"(?im)^\W*copyright (?:\(c\)|©|\d|<).*$", "", text).lower())
+    return frozenset(zip(words, words[1:], words[2:]))
+
+
+def full_texts() -> list[tuple[str, frozenset]]:
+    """Licence texts and standard headers by SPDX identifier, the longest first.
+
+    Where a text has a name in angle brackets, any other may stand.
+    """
+
+    def template(text: str) -> frozenset:
+        return frozenset().union(*map(sequences, re.split(r"<[^>\n]*>", text)))
+
+    files = (Path(__file__).parent / "licence_texts").glob("*.txt")
+    texts = [(f.name.removesuffix(".txt").removesuffix(".header"), template(f.read_text("utf-8"))) for f in files]
+    return sorted(texts, key=lambda one: (-len(one[1]), one[0]))
+
+
+def contained(text: str, texts: list[tuple[str, frozenset]]) -> tuple[str | None, float]:
+    """The licence of which most is contained in the text, and that share. Of equal ones the longest counts."""
+    own, found = sequences(text), (None, 0.0)
+    for name, template in texts:
+        share = len(template & own) / len(template)
+        if share >= LEAST_CONTAINED and share > found[1]:
+            found = (name, share)
+    return found
+
+
 def weighed(counts: Counter, rarity: dict[str, float], unknown: float) -> dict[str, float]:
     """Term weights of length 1."""
     weights = {term: n * rarity.get(term, unknown) for term, n in counts.items()}
@@ -63,7 +102,11 @@ def with_notices(files: DataFrame, templates: dict[str, list[str]], least: float
     lines of all files. Of equally near templates the first counts.
     """
     lines = F.filter(F.split(text_of(), "\n", -1), lambda line: line.rlike(CUE))
-    noticed = files.select(F.struct("*").alias("file"), F.when(text_of().rlike(CUE), lines).alias("notices"))
+    is_licence = F.coalesce(F.substring_index("path", "/", -1).rlike(LICENCE_FILE), F.lit(False))
+    block = F.when(is_licence, text_of()).otherwise(F.regexp_extract(text_of(), HEADER, 1))
+    cue = text_of().rlike(CUE) | text_of().rlike("(?i)redistribut")
+    noticed = files.select(F.struct("*").alias("file"), F.when(cue, lines).alias("notices"), F.when(cue, block).alias("block"))
+    texts = [one for one in full_texts() if one[0] in templates]
     vocabulary = sorted({term for notices in templates.values() for notice in notices for term in terms(notice)})
     spoken = noticed.select(F.explode("notices").alias("line")).select(
         F.explode(F.array_intersect(F.split(F.lower("line"), "[^a-z0-9]+"), F.array(*map(F.lit, vocabulary)))).alias("term")
@@ -85,11 +128,12 @@ def with_notices(files: DataFrame, templates: dict[str, list[str]], least: float
         return found if found[1] >= least else (None, 0.0)
 
     @F.pandas_udf("license string, similarity double")
-    def match(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame([best(n) if n is not None else (None, 0.0) for n in batch], columns=["license", "similarity"])
+    def match(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for notices, blocks in batches:
+            found = [(None, 0.0) if n is None else whole if (whole := contained(b, texts))[0] else best(n) for n, b in zip(notices, blocks)]
+            yield pd.DataFrame(found, columns=["license", "similarity"])
 
-    return noticed.select("file", match("notices").alias("own")).select("file", "own.*")
+    return noticed.select("file", match("notices", "block").alias("own")).select("file", "own.*")
 
 
 def licensed(files: DataFrame, templates: dict[str, list[str]] = TEMPLATES, least: float = LEAST_SIMILARITY,
