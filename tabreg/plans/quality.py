@@ -17,17 +17,21 @@ TERM_END_MONTH = {"S1": 6, "S2": 12}
 LATE_MONTHS = 3
 
 
-def latest_records(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per record_id: its latest load, so corrections replace what they correct.
+def latest_loads(rows: DataFrame, *more: F.Column) -> DataFrame:
+    """One row per record_id: the latest load, and of loads at the same time the greatest by the columns in table order.
 
-    One shuffle by record_id; each key holds only its own few loads.
+    ``more`` are named aggregates over a record's loads. One shuffle by
+    record_id; each key holds only its own few loads.
     """
-    df = records(spark, folder)
-    cols = [c for c in df.columns if c != "record_id"]
-    latest = df.groupBy("record_id").agg(
-        F.max_by(F.struct(*cols), F.col("loaded_at")).alias("r"), F.count(F.lit(1)).alias("n_loads"),
-    )
-    return latest.select("record_id", "r.*", F.col("n_loads").cast("bigint"))
+    others = [c for c in rows.columns if c != "record_id"]
+    latest = F.max(F.struct("loaded_at", F.struct(*others).alias("row"))).alias("latest_")
+    found = rows.groupBy("record_id").agg(latest, *more)
+    return found.select("record_id", "latest_.row.*", *found.columns[2:])
+
+
+def latest_records(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per record_id, so corrections replace what they correct, with the number of its loads."""
+    return latest_loads(records(spark, folder), F.count(F.lit(1)).cast("bigint").alias("n_loads"))
 
 
 def term_end(term: F.Column) -> F.Column:

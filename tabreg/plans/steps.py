@@ -73,6 +73,12 @@ def fit_models(prep: Prepared, names: Sequence[str] = models.MODEL_NAMES, seed:
 def leaderboard(prep: Prepared, names: Sequence[str] = models.MODEL_NAMES, seed: int = 7,
                 parallelism: int = 5) -> DataFrame:
     """Train and test metrics of each model, ranked by test RMSE rounded to 4 places, then name."""
+    return ranked_models(prep, names, seed, parallelism)[0]
+
+
+def ranked_models(prep: Prepared, names: Sequence[str] = models.MODEL_NAMES, seed: int = 7,
+                  parallelism: int = 5) -> tuple[DataFrame, dict[str, object]]:
+    """The leaderboard and the fitted models behind it, by name."""
     spark = prep.train.sparkSession
     data, fitted, seconds = fit_models(prep, names, seed, parallelism)
     try:
@@ -93,7 +99,7 @@ def leaderboard(prep: Prepared, names: Sequence[str] = models.MODEL_NAMES, seed:
     order = Window.orderBy(F.round("rmse_test", 4).asc_nulls_last(), F.col("model").asc())
     return board.withColumn("rank", F.row_number().over(order).cast("int")).select(
         *[c.split()[0] for c in LEADERBOARD_SCHEMA.split(", ")]
-    )
+    ), fitted
 
 
 def test_predictions(prep: Prepared, name: str, seed: int = 7) -> DataFrame:

@@ -82,6 +82,12 @@ def stream_category_drift(spark: SparkSession, folder: str) -> DataFrame:
     return requests.drift(train, seen)
 
 
+def stream_late_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliveries, late ones and the longest delay per day of sending, to size the state of a dedup by watermark."""
+    out, ckpt = _dirs(spark, "stream_late_requests")
+    return requests.run_late_by_day(spark, table_stream(spark, folder, REQUESTS), out, ckpt)
+
+
 def csv_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV export lines ingested as a stream of whole files with a checkpoint."""
     base = work_path(spark, "csv_stream")
@@ -98,6 +104,13 @@ FROM score_requests GROUP BY request_id
 _FIRST_DELIVERY = "SELECT * FROM score_requests QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY received_at) = 1"
 _DOUBLE_COLUMNS = ("TestScore_Math", "TestScore_Reading", "TestScore_Science", "AttendanceRate", "StudyHours")
 
+STREAM_LATE_REQUESTS_SQL = """
+SELECT CAST(sent_at AT TIME ZONE 'UTC' AS DATE) AS sent_date, count(*)::BIGINT AS n_deliveries,
+       count(*) FILTER (WHERE received_at > sent_at + INTERVAL 1 HOUR)::BIGINT AS n_late,
+       max(epoch_us(received_at) - epoch_us(sent_at)) / 1e6 AS max_delay_seconds
+FROM score_requests GROUP BY 1
+"""
+
 STREAM_NULL_PROFILE_SQL = f"WITH d AS ({_FIRST_DELIVERY})\n" + "\nUNION ALL\n".join(
     f"SELECT '{c}' AS \"column\", count(*)::BIGINT AS n_rows, count(*) FILTER (WHERE {c} IS NULL)::BIGINT AS n_null, "
     + (f"count(*) FILTER (WHERE isnan({c}))::BIGINT" if c in _DOUBLE_COLUMNS else "0::BIGINT") + " AS n_nan FROM d"

@@ -16,7 +16,7 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from tabreg.functions.derive import add_study_features
 from tabreg.functions.predicates import all_present
-from tabreg.streaming.runner import latest_per_key, read_batches, run_to_end, use_scalable_state
+from tabreg.streaming.runner import batch_writer, latest_per_key, read_batches, run_to_end, use_scalable_state
 
 KEY = "request_id"
 
@@ -142,3 +142,25 @@ def drift(train_levels: DataFrame, stream_levels: DataFrame) -> DataFrame:
         F.coalesce("tcode", "k").cast("int").alias("code"),
         ((F.col("n_train") == 0) & F.col("value").isNotNull()).alias("unseen"),
     )
+
+
+def late_by_day(stream: DataFrame) -> DataFrame:
+    """Streaming aggregate per UTC day of sending: deliveries, those more than an hour late, and the longest delay.
+
+    State holds one row per day, so it needs no watermark and drops no
+    delivery, however late. Days are cut from the time since 1970, not by the
+    session's time zone.
+    """
+    sent, delay = F.unix_micros("sent_at"), F.unix_micros("received_at") - F.unix_micros("sent_at")
+    day = F.date_from_unix_date(F.floor(sent / F.lit(86_400_000_000)).cast("int"))
+    return stream.groupBy(day.alias("sent_date")).agg(
+        F.count(F.lit(1)).alias("n_deliveries"), F.count_if(delay > 3_600_000_000).alias("n_late"),
+        (F.max(delay) / 1e6).alias("max_delay_seconds"),
+    )
+
+
+def run_late_by_day(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
+    """Run the aggregate and return each day's final row."""
+    use_scalable_state(spark)
+    run_to_end(late_by_day(stream), batch_writer(out), checkpoint, output_mode="update")
+    return latest_per_key(read_batches(spark, out), "sent_date")
