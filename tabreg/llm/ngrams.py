@@ -9,7 +9,8 @@ where s says how much a single word's frequency counts. The logarithm splits
 into a part that needs the word and its pairs, and one that needs only the
 previous word's own count. So texts can be scored where the words are counted:
 all occurrences of a word meet in one task, which builds the trie of its words,
-looks every occurrence up and returns sums by document. Nothing of the corpus
+looks every occurrence up and returns sums by document, packed for a block of
+documents at a time. Nothing of the corpus
 is collected in one place, however large the model grows.
 
 In a trie the words are the first level and the words before them the second.
@@ -33,6 +34,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,6 +55,9 @@ BLOCK_TOKENS = 1 << 21
 STEPS = 4096
 """Steps in which a power of ten of a probability is stored."""
 
+SUMS = ("n_tokens", "n_known", "single", *(f"model{k}" for k in range(len(STRENGTHS))))
+"""What is added up for each document: tokens, known ones, and log10 probabilities under single words and each strength."""
+
 START, END = np.uint64(1), np.uint64(2)
 
 
@@ -166,7 +171,8 @@ def dealer(tasks: int, hot: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]],
     """A function that deals tokens out to tasks by word, and hot words by the word before as well."""
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, words, row in token_blocks(batches):
+        for number, (rows, words, row) in enumerate(token_blocks(batches)):
+            block = (TaskContext.get().partitionId() << 32) + number
             before = np.append(START, words[:-1])
             before[np.append(True, row[1:] != row[:-1])] = START
             before = mixed(before, 4)
@@ -175,7 +181,7 @@ def dealer(tasks: int, hot: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]],
             order = np.lexsort([words, task])
             words, before, row, task = words[order], (before[order] >> np.uint64(32)).astype(np.uint32), row[order], task[order]
             edges = np.append(np.flatnonzero(np.append(True, task[1:] != task[:-1])), len(task))
-            columns: list[list] = [[] for _ in range(7)]
+            columns: list[list] = [[] for _ in range(8)]
             for low, high in zip(edges[:-1], edges[1:]):
                 some = words[low:high]
                 starts = np.flatnonzero(np.append(True, some[1:] != some[:-1]))
@@ -184,14 +190,14 @@ def dealer(tasks: int, hot: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]],
                 for column, value in zip(columns, (
                     int(task[low]), rows.column("key").take(pa.array(used)), rows.column("learn").take(pa.array(used)),
                     some[starts].tobytes(), np.diff(np.append(starts, len(some))).astype(np.uint32).tobytes(),
-                    before[low:high].tobytes(), place.astype(small).tobytes(),
+                    before[low:high].tobytes(), place.astype(small).tobytes(), used.astype(np.uint32).tobytes(),
                 )):
                     column.append(value)
             keys, learn = (pa.ListArray.from_arrays(np.append(0, np.cumsum([len(x) for x in column])).astype(np.int32), pa.concat_arrays(column))
                            for column in columns[1:3])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(columns[0], pa.int32()), keys, learn, *(pa.array(column, pa.binary()) for column in columns[3:])],
-                ["task", "keys", "learn", "words", "sizes", "before", "places"])
+                [pa.array([block] * len(keys)), pa.array(columns[0], pa.int32()), keys, learn, *(pa.array(column, pa.binary()) for column in columns[3:])],
+                ["block", "task", "keys", "learn", "words", "sizes", "before", "places", "rows"])
 
     return dealt
 
@@ -206,7 +212,7 @@ def scorer(weight: float, known: dict[int, int]) -> Callable[[Iterator[pa.Record
             places = places.view(np.uint16 if len(places) == 2 * len(before) else np.uint32)
             sizes = sizes.astype(np.int64)
             learn = batch.column("learn")[k].values.to_numpy(zero_copy_only=False)
-            yield batch.column("keys")[k].values, learn, words, sizes, before, places
+            yield batch.slice(k, 1), learn, words, sizes, before, places
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = next(batches, None)
@@ -236,26 +242,38 @@ def scorer(weight: float, known: dict[int, int]) -> Callable[[Iterator[pa.Record
                     pairs, often = added(pairs, often, waiting)
                     waiting = []
             trie = Trie(vocabulary, *added(pairs, often, waiting), known, weight)
-            for keys, _, words, sizes, before, places in again():
+            for row, learn, words, sizes, before, places in again():
                 place, count = trie.find(words)
                 pair = trie.pair(place, sizes, before)
                 single = np.log10((count + 0.5) / weight)
-
-                def by_row(values: np.ndarray) -> np.ndarray:
-                    return np.bincount(places, values, minlength=len(keys))
-
-                models = []
+                values = [np.ones(len(places)), np.repeat(count > 0, sizes), np.repeat(single, sizes)]
                 for s, codes in zip(STRENGTHS, trie.codes):
                     above = np.repeat(single + math.log10(s), sizes)
                     above[pair >= 0] = codes[pair[pair >= 0]] / STEPS
-                    models.append(by_row(above - np.repeat(np.log10(count + s), sizes)))
-                sums = [by_row(np.ones(len(places))).astype(np.int64), by_row(np.repeat(count > 0, sizes)).astype(np.int64),
-                        by_row(np.repeat(single, sizes)), *models]
-                yield pa.RecordBatch.from_arrays([keys, *map(pa.array, sums)], ["key", "n_tokens", "n_known", "single", *(f"model{k}" for k in range(len(models)))])
+                    values.append(above - np.repeat(np.log10(count + s), sizes))
+                sums = np.stack([np.bincount(places, value, minlength=len(learn)) for value in values], axis=1)
+                yield pa.RecordBatch.from_arrays(
+                    [row.column("block"), row.column("keys"), row.column("rows"), pa.array([sums.tobytes()], pa.binary())],
+                    ["block", "keys", "rows", "sums"])
 
     return scored
 
 
+def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the sums that the tasks made for the rows of each block: a row for every document."""
+    blocks: dict[int, list[tuple]] = {}
+    for batch in batches:
+        for k, block in enumerate(batch.column("block").to_pylist()):
+            rows = np.frombuffer(batch.column("rows")[k].as_py(), np.uint32)
+            sums = np.frombuffer(batch.column("sums")[k].as_py()).reshape(len(rows), -1)
+            blocks.setdefault(block, []).append((batch.column("keys")[k].values, rows, sums))
+    for parts in blocks.values():
+        keys, rows, sums = zip(*parts)
+        _, first, place = np.unique(np.concatenate(rows), return_index=True, return_inverse=True)
+        values = [np.bincount(place, value) for value in np.concatenate(sums).T]
+        yield pa.RecordBatch.from_arrays([pa.concat_arrays(keys).take(pa.array(first)), *map(pa.array, values)], ["key", *SUMS])
+
+
 def added(pairs: np.ndarray, often: np.ndarray, more: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct pairs and their counts, with further occurrences counted in."""
     new, count = np.unique(np.concatenate([np.empty(0, np.uint64), *more]), return_counts=True)
@@ -285,17 +303,16 @@ def scored(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "tex
     weight = tokens + 0.5 * (total["words"] + 1)
     dealt = rows.mapInArrow(
         dealer(tasks, np.array(list(hot), np.uint64)),
-        f"task int, keys array<{kind}>, learn array<boolean>, words binary, sizes binary, before binary, places binary")
-    models = [f"model{k}" for k in range(len(STRENGTHS))]
-    sums = dealt.repartition(tasks, "task").mapInArrow(
-        scorer(weight, hot), f"key {kind}, n_tokens long, n_known long, single double, {', '.join(f'{m} double' for m in models)}")
-    names = ["n_tokens", "n_known", "single", *models]
-    found = sums.groupBy("key").agg(*(F.sum(name).alias(name) for name in names))
-    likeliest = F.greatest("single", *models)
-    mean = sum((F.pow(F.lit(10.0), F.col(name) - likeliest) for name in models), F.pow(F.lit(10.0), F.col("single") - likeliest))
+        f"block long, task int, keys array<{kind}>, learn array<boolean>, words binary, sizes binary, before binary, places binary, rows binary")
+    sums = dealt.repartition(tasks, "task").mapInArrow(scorer(weight, hot), f"block long, keys array<{kind}>, rows binary, sums binary")
+    sums = sums.repartition("block").mapInArrow(summed, f"key {kind}, {', '.join(f'{name} double' for name in SUMS)}")
+    found = sums.groupBy("key").agg(*(F.sum(name).alias(name) for name in SUMS))
+    models = SUMS[2:]
+    likeliest = F.greatest(*models)
+    mean = sum((F.pow(F.lit(10.0), F.col(name) - likeliest) for name in models), F.lit(0.0)) / len(models)
     return found.select(
-        F.col("key").alias(key), "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
-        F.col("single").alias("base_score"), (likeliest + F.log10(mean / (len(models) + 1))).alias("score"),
+        F.col("key").alias(key), *(F.col(name).cast("long").alias(name) for name in SUMS[:2]),
+        F.lit(tokens).cast("long").alias("train_tokens"), F.col("single").alias("base_score"), (likeliest + F.log10(mean)).alias("score"),
     )
 
 
