@@ -404,9 +404,16 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicated(docs: DataFrame) -> DataFrame:
-    """The documents without those that repeat another: one of each component stays.
+    """The documents without those that repeat another: one of each component stays, and one row of each doc_id.
 
     Rows without a doc_id stay.
     """
     repeats = duplicate_groups(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(small(stored(repeats, "repeats")), "doc_id", "left_anti").select(docs.columns)
+    others = docs.join(small(stored(repeats, "repeats")), "doc_id", "left_anti").select(docs.columns)
+    again = stored(docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    if again.isEmpty():  # then the texts need not be read twice
+        return others
+    again = small(again)
+    return others.join(again, "doc_id", "left_anti").select(docs.columns).unionByName(
+        others.join(again, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+    )

@@ -57,6 +57,12 @@ HINT = (
 )
 """A quick test that every text with personal data passes, so that the others skip the full patterns."""
 
+TRIES = 4
+"""Draws within a number's own length. After as many clashes again, its surrogate gets one more digit."""
+
+MOST_TRIES = 64
+"""Draws after which a format counts as full."""
+
 SYLLABLES = "ba de ka lo mi na ra so ta vi do le ma no ri sa".split()
 LATIN, CYRILLIC = "abdeiklmnorstv", "абдеиклмнорств"
 
@@ -165,22 +171,28 @@ def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
     filled = F.concat(scrambled(local, stream), F.substring(stream, F.lit(100), F.greatest(8 - F.length(local), F.lit(0))))
     octets = [(number(stream, F.lit(i)) % (222 if i == 0 else 256) + (1 if i == 0 else 0)).cast("string") for i in range(4)]
     prefix = F.regexp_extract(value, r"^(?:\+\d{1,3}(?=[ .(-])|[A-Z]{2})?", 0)
-    rest = F.substring(value, F.length(prefix) + 1, F.length(value))
+    more = F.repeat(F.lit("0"), F.floor(attempt / TRIES).cast("int"))
+    rest = F.concat(F.substring(value, F.length(prefix) + 1, F.length(value)), more)
     return (
         F.when(kind == "email", F.concat(filled, F.lit("@h"), host, F.lit(".example")))
         .when(kind == "ip", F.concat_ws(".", *octets))
-        .when(kind == "card", with_check_digit(scrambled(value, stream)))
+        .when(kind == "card", with_check_digit(scrambled(F.concat(value, more), stream)))
         .when(kind == "name", new_name(value, key, attempt))
         .otherwise(F.concat(prefix, scrambled(rest, stream)))
     )
 
 
 def assigned(values: DataFrame, key: str) -> DataFrame:
-    """``value`` and ``replacement`` for distinct rows of ``value``: no two alike, and none equal to a value."""
+    """``value`` and ``replacement`` for distinct rows of ``value``: no two alike, and none equal to a value.
+
+    What clashes is drawn again. Names and numbers then come from a space that
+    grows with each few draws. Network addresses cannot grow: with nearly all of
+    them in use the job ends with an error.
+    """
     now = stored(values.select("value", kind_of(F.col("value")).alias("kind"), F.lit(0).alias("attempt")), "personal-data")
     either = F.array("value", F.when(F.col("kind") == "name", F.regexp_replace("value", "[aа]$", "")).otherwise(F.col("value")))
     taken = now.select(F.explode(F.array_distinct(either)).alias("replacement"), F.lit(True).alias("real")).distinct()
-    while True:
+    for _ in range(MOST_TRIES):
         drawn = stored(
             now.withColumn("replacement", surrogate(F.col("kind"), F.col("value"), F.col("attempt"), key)), "surrogates"
         )
@@ -195,6 +207,8 @@ def assigned(values: DataFrame, key: str) -> DataFrame:
         now = drawn.join(clashes, "value", "left").select(
             "value", "kind", (F.col("attempt") + F.coalesce("more", F.lit(0))).alias("attempt")
         )
+    kinds = sorted(r["kind"] for r in now.join(clashes, "value").select("kind").distinct().collect())
+    raise RuntimeError(f"no surrogates left for values of these kinds: {', '.join(kinds)}")
 
 
 def pseudonymised(docs: DataFrame, key: str, into: str = "text", count: str = "n_replaced") -> DataFrame:

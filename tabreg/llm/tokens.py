@@ -18,6 +18,12 @@ SLICE = 1 << 19
 
 CUT = re.compile(r"(?<=\S) (?=\S)")
 
+END_OF_TEXT = "<|endoftext|>"
+"""Stands for the id after the vocabulary's last, wherever it is written in a text."""
+
+SPACES = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+"""White space too long for the split pattern, which looks back once for each character."""
+
 
 def vocabulary(folder: str | None = None) -> bytes:
     """The rank file, read where the job is planned, so that executors need no copy of it."""
@@ -25,27 +31,47 @@ def vocabulary(folder: str | None = None) -> bytes:
         return file.read()
 
 
-@lru_cache(maxsize=2)
-def encoding(ranks: bytes) -> tiktoken.Encoding:
+@lru_cache(maxsize=4)
+def encoding(ranks: bytes, pattern: str = PATTERN) -> tiktoken.Encoding:
     """The encoder; each Python worker builds it once."""
     pairs = (line.split() for line in ranks.splitlines())
     merges = {base64.b64decode(token): int(rank) for token, rank in pairs}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=merges, special_tokens={})
+    return tiktoken.Encoding("byte_bpe_50k", pat_str=pattern, mergeable_ranks=merges, special_tokens={})
 
 
 def encode(text: str, ranks: bytes) -> np.ndarray:
-    """The ids of a whole text. Special tokens written out in it are ordinary text.
+    """The ids of a whole text, as the tokenizers library gives them by default."""
+    first, *others = text.split(END_OF_TEXT)
+    found = [encode_plain(first, ranks)]
+    for part in others:
+        found += [np.array([encoding(ranks).n_vocab], dtype="<u4"), encode_plain(part, ranks)]
+    return np.concatenate(found)
+
+
+def encode_plain(text: str, ranks: bytes) -> np.ndarray:
+    """The ids of a text that holds no special token.
 
-    A long text is cut before single spaces between other characters. A
-    token never spans such a place, so the ids are those of the whole.
+    The split pattern keeps white space together up to its last character,
+    which goes with what follows. Long white space is cut out so and encoded as
+    the one piece that it is. Other long texts are cut before single spaces
+    between other characters. A token never spans such a place, so the ids are
+    those of the whole.
     """
+    parts, start = [], 0
+    for spaces in SPACES.finditer(text):
+        end = spaces.end() - (spaces.end() < len(text))
+        parts += [*encode_slices(text[start : spaces.start()], ranks), encoding(ranks, r"(?s).+").encode_ordinary(text[spaces.start() : end])]
+        start = end
+    parts += encode_slices(text[start:], ranks)
+    return np.concatenate([np.array(part, dtype="<u4") for part in parts])
+
+
+def encode_slices(text: str, ranks: bytes) -> list[list[int]]:
     encoder = encoding(ranks)
-    if len(text) <= SLICE:
-        return np.array(encoder.encode_ordinary(text), dtype="<u4")
     parts, start = [], 0
-    while start < len(text):
-        cut = CUT.search(text, start + SLICE)
+    while start < len(text) or not parts:
+        cut = CUT.search(text, start + SLICE) if len(text) - start > SLICE else None
         end = cut.start() if cut else len(text)
-        parts.append(np.array(encoder.encode_ordinary(text[start:end]), dtype="<u4"))
+        parts.append(encoder.encode_ordinary(text[start:end]))
         start = end
-    return np.concatenate(parts)
+    return parts
