@@ -2,20 +2,34 @@
 
 With a key column, every draw is a keyed hash of (salt, key), so a row's
 fate depends only on its key and the seed: stable across partitionings and
-reruns, and rows sharing a key (repeated loads, corrections) stay together,
-which keeps copies of a row from landing on both sides of a split. Without
-a key, Spark's own samplers are used.
+reruns. Rows that share a key share their draws; ``with_row_keys`` gives each
+of them a key of its own. Without a key, Spark's own samplers are used.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabreg.functions.hashing import bucket_draw, unit_draw
 
 MIB = 1048576
 
+ROW_KEY = "draw_key"
+"""A key that no two rows share."""
+
+
+def with_row_keys(df: DataFrame, key: str) -> DataFrame:
+    """Add ``draw_key``: the key, and for rows that repeat it their number among them as well.
+
+    Rows are numbered by ``loaded_at`` and then by all columns, so what a row's
+    draw is does not depend on partitioning; equal rows are interchangeable.
+    """
+    order = Window.partitionBy(key).orderBy("loaded_at", *[c for c in df.columns if c not in (key, "loaded_at")])
+    number = F.row_number().over(order)
+    repeat = F.when(number == 1, "").otherwise(F.concat(F.lit(":"), number.cast("string")))
+    return df.withColumn(ROW_KEY, F.concat(F.col(key).cast("string"), repeat))
+
 
 def sample_fraction(size_bytes: int, target_mb: float = 40.0) -> float:
     """Keep-fraction that cuts ``size_bytes`` to about ``target_mb`` MiB (1 for an empty input)."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tabreg.functions.derive import add_study_features
 from tabreg.functions.predicates import all_present
-from tabreg.operators.sampling import assign_folds, train_test_split
+from tabreg.operators.sampling import ROW_KEY, assign_folds, train_test_split, with_row_keys
 from tabreg.operators.tuning import spread
 from tabreg.sources.tables import read_table
 from tabreg.spec import STUDY
@@ -27,9 +27,9 @@ def records(spark: SparkSession, folder: str, for_fitting: bool = False) -> Data
 
 
 def prepared(spark: SparkSession, folder: str, seed: int = 7, for_fitting: bool = False) -> DataFrame:
-    """Records with the two engineered features and the seeded train/test split."""
-    rows = records(spark, folder, for_fitting)
-    return train_test_split(add_study_features(rows), seed=seed, key=STUDY.key)
+    """Records with the two engineered features and the seeded train/test split, drawn for each row by itself."""
+    rows = with_row_keys(records(spark, folder, for_fitting), STUDY.key)
+    return train_test_split(add_study_features(rows), seed=seed, key=ROW_KEY)
 
 
 def complete(df: DataFrame) -> DataFrame:
@@ -49,4 +49,4 @@ def complete_split(spark: SparkSession, folder: str, seed: int = 7) -> tuple[Dat
 
 
 def with_folds(train: DataFrame, seed: int = 7, folds: int = 5) -> DataFrame:
-    return assign_folds(train, folds=folds, seed=seed, key=STUDY.key)
+    return assign_folds(train, folds=folds, seed=seed, key=ROW_KEY if ROW_KEY in train.columns else STUDY.key)

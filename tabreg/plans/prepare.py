@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tabreg.operators.cleaning import complete_cases as select_complete
 from tabreg.operators.cleaning import invalid_rows
 from tabreg.plans.data import complete, prepared, records, with_folds
+from tabreg.plans.profile import ROW_KEYS_SQL
 from tabreg.functions.derive import add_study_features
 from tabreg.session import work_path
 from tabreg.sources.tables import write_table
@@ -15,7 +16,7 @@ from tabreg.spec import STUDY
 
 
 def _hash_sql(salt: str) -> str:
-    return f"('0x' || substr(md5('{salt}:' || record_id), 1, 8))::BIGINT"
+    return f"('0x' || substr(md5('{salt}:' || draw_key), 1, 8))::BIGINT"
 
 
 # Derived columns and the seed-7 split, in SQL (DuckDB dialect).
@@ -26,7 +27,7 @@ WITH prepared AS (
          ELSE ((TestScore_Math + TestScore_Science) / 2) / TestScore_Reading END AS Stem_Ratio,
     (TestScore_Math + TestScore_Reading + TestScore_Science) / 3 AS TestScore_AVG,
     CASE WHEN {_hash_sql('split:7')} / 4294967296e0 < 0.8 THEN 'train' ELSE 'test' END AS split
-  FROM student_records
+  FROM ({ROW_KEYS_SQL})
 ), complete AS (
   SELECT * FROM prepared
   WHERE {' AND '.join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in STUDY.training_columns)}

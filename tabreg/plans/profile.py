@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabreg.operators import profiling
-from tabreg.operators.sampling import sample_fraction_expr, sample_rows
+from tabreg.operators.sampling import ROW_KEY, sample_fraction_expr, sample_rows, with_row_keys
 from tabreg.plans.data import records
 from tabreg.session import work_path
 from tabreg.sources import listing, runs
@@ -116,7 +116,7 @@ def sampled_records(spark: SparkSession, folder: str, seed: int = 7, target_mb:
     the same plan.
     """
     fraction = _total_size(spark, folder).select(sample_fraction_expr(F.col("s"), target_mb)).scalar()
-    return sample_rows(records(spark, folder), fraction, seed=seed, key=STUDY.key)
+    return sample_rows(with_row_keys(records(spark, folder), STUDY.key), fraction, seed=seed, key=ROW_KEY).drop(ROW_KEY)
 
 
 def sample_to_size(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,11 +164,18 @@ NULL_COUNTS_BY_SCHOOL_SQL = "WITH wide AS (SELECT school_code, count(*) AS n_row
     for c in STUDY_INPUT_COLUMNS
 )
 
-SAMPLE_SOURCE_SQL = """
-SELECT r.* FROM student_records r,
+ROW_KEYS_SQL = f"""
+SELECT * EXCLUDE (number), record_id || CASE WHEN number = 1 THEN '' ELSE ':' || number END AS draw_key FROM (
+  SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY loaded_at NULLS FIRST,
+    {', '.join(f"{c} NULLS FIRST" for c, _ in RECORD_COLUMNS if c not in ('record_id', 'loaded_at'))}) AS number
+  FROM student_records)
+"""
+
+SAMPLE_SOURCE_SQL = f"""
+SELECT r.* EXCLUDE (draw_key) FROM ({ROW_KEYS_SQL}) r,
   (SELECT CASE WHEN coalesce(sum(size_bytes), 0) <= 0 THEN 1e0
                ELSE least(40 * 1048576e0 / sum(size_bytes), 1e0) END AS f FROM csv_files) s
-WHERE ('0x' || substr(md5('sample:7:' || r.record_id), 1, 8))::BIGINT / 4294967296e0 < s.f
+WHERE ('0x' || substr(md5('sample:7:' || r.draw_key), 1, 8))::BIGINT / 4294967296e0 < s.f
 """
 
 SAMPLE_TO_SIZE_SQL = f"SELECT record_id, school_code, GPA, loaded_at FROM ({SAMPLE_SOURCE_SQL})"

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tabreg.operators import features as feat
 from tabreg.operators import models
 from tabreg.operators.evaluation import metric_columns
-from tabreg.operators.sampling import assign_folds
+from tabreg.plans.data import with_folds
 from tabreg.operators.tuning import best_candidate, fold_scores, mean_scores, study_grid
 from tabreg.plans.fitting import fit_chain, pca_k_of
 from tabreg.spec import STUDY
@@ -136,7 +136,7 @@ def tune(train: DataFrame, mode: int = 2, seed: int = 7, folds: int = 5, paralle
     (or given) and kept for every fold; each fold still fits its own chain.
     """
     grid = study_grid()
-    rows = assign_folds(train, folds=folds, seed=seed, key=STUDY.key)
+    rows = with_folds(train, seed, folds)
     vec = feat.features_col(mode)
     if mode == 3 and pca_k is None:
         pca_k = pca_k_of(fit_chain(train, 3))

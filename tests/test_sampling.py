@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from tabreg.operators.sampling import sample_fraction, train_test_split
+from tabreg.operators.sampling import ROW_KEY, sample_fraction, train_test_split, with_row_keys
 from tabreg.plans import prepare
 from tabreg.plans.data import records
 from tabreg.sources.tables import read_table
@@ -24,6 +24,22 @@ def test_split_stable_under_repartitioning(spark, sf001):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def test_repeated_rows_are_drawn_each_for_itself(spark):
+    # Made-up records, each loaded four times: two copies and two corrections.
+    rows = spark.range(2000).select(F.col("id").alias("record_id"), F.explode(F.array(*map(F.lit, [1.0, 1.0, 2.0, None]))).alias("GPA"),
+                                    F.lit("2024-01-01").alias("loaded_at"))
+
+    def drawn(df):
+        return train_test_split(with_row_keys(df, "record_id"), key=ROW_KEY).drop(ROW_KEY)
+
+    first = drawn(rows)
+    shares = {r["n"]: r["count"] / 2000 for r in first.groupBy("record_id").agg(F.count_if(F.col("split") == "train").alias("n")).groupBy("n").count().collect()}
+    for n in range(1, 5):
+        assert abs(shares[n] - math.comb(4, n) * 0.8**n * 0.2 ** (4 - n)) < 0.05
+    again = drawn(rows.repartition(7))
+    assert first.exceptAll(again).count() == 0
+
+
 def test_split_share_within_bound(spark, sf001):
     rows = {r["split"]: r["n"] for r in prepare.split_sizes(spark, sf001).collect()}
     n = sum(rows.values())
