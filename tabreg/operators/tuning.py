@@ -1,24 +1,29 @@
-"""K-fold cross-validation of the linear model over a parameter grid.
-
-For each fold the feature chain (indexer, encoder, scaler; PCA in mode 3)
-is refitted on the other folds only, so no statistic of the held-out fold
-leaks into its own transform. The transformed fold data is persisted once
-and shared by every candidate; candidates that are provably identical
-(same effective solver settings) are fitted once. All candidates are scored
-on the held-out fold in a single aggregate. Folds run concurrently, like
-the parallelism of MLlib's CrossValidator.
+"""K-fold cross-validation of the linear model over a parameter grid, from one pass over the rows.
+
+Means and covariances are all that a linear fit sees of its rows. The pass adds
+up sums of products for each fold; a fold's training moments are the sum over
+the other folds. From them come a few stand-in rows, about two for each slot of
+the feature vector, that have the same means and covariances as the training
+rows, so MLlib fits every candidate on them in the time of a tiny table and gets
+the model that all rows would give. The held-out error follows from the fold's own moments.
+
+No statistic of held-out rows reaches their own fit: levels and columns that do
+not vary in the training folds get no weight there, and scaling and principal
+components come from the training moments.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabreg.operators import models
+from tabreg.operators.moments import Layout, moments
 
 Candidate = tuple[float, float, int]
 
@@ -28,17 +33,6 @@ def study_grid() -> list[Candidate]:
     return [(r, a, m) for r in (0.0, 0.01, 0.1) for a in (0.0, 0.5, 1.0) for m in (50, 100)]
 
 
-def solver_key(c: Candidate) -> tuple:
-    """Settings that determine a fit: without penalty the mix is irrelevant,
-    and a pure L2 penalty is solved in closed form, so its iteration cap is too."""
-    reg, alpha, iters = c
-    if reg == 0.0:
-        return (0.0, 0.0, iters)
-    if alpha == 0.0:
-        return (reg, 0.0, None)
-    return (reg, alpha, iters)
-
-
 def spread(scan: DataFrame, key: str | None = None) -> DataFrame:
     """Spread a table scan over the cluster's cores when its files give fewer splits.
 
@@ -53,66 +47,101 @@ def spread(scan: DataFrame, key: str | None = None) -> DataFrame:
     return scan.repartition(cores, key) if key else scan.repartition(cores)
 
 
-def fit_candidates(data: DataFrame, features: str, label: str, grid: Sequence[Candidate]) -> list:
-    """One fitted linear model per candidate, sharing fits between equivalent ones."""
-    fitted: dict[tuple, object] = {}
-    out = []
-    for c in grid:
-        k = solver_key(c)
-        if k not in fitted:
-            reg, alpha, iters = c
-            fitted[k] = models.fit_linear(data, features=features, label=label, regParam=reg,
-                                          elasticNetParam=alpha, maxIter=iters)
-        out.append(fitted[k])
-    return out
+def solver_key(c: Candidate) -> tuple:
+    """Settings that determine a fit: without penalty the mix is irrelevant,
+    and a pure L2 penalty is solved in closed form, so its iteration cap is too."""
+    reg, alpha, iters = c
+    if reg == 0.0:
+        return (0.0, 0.0, iters)
+    if alpha == 0.0:
+        return (reg, 0.0, None)
+    return (reg, alpha, iters)
 
 
-def score_candidates(valid: DataFrame, fitted: Sequence, label: str) -> list[float]:
-    """Held-out RMSE of every model in one pass."""
-    scored = valid
-    for i, m in enumerate(fitted):
-        scored = m.copy().setPredictionCol(f"__p{i}").transform(scored)
-    aggs = [F.sqrt(F.avg(F.pow(F.col(label) - F.col(f"__p{i}"), 2))).alias(f"r{i}") for i in range(len(fitted))]
-    row = scored.agg(*aggs).first()
-    return [row[f"r{i}"] for i in range(len(fitted))]
+def deviations(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Means, covariances and deviations of the features and the label; a column that does not vary has deviation 0."""
+    mean = matrix[0, 1:] / matrix[0, 0]
+    covariance = matrix[1:, 1:] / matrix[0, 0] - np.outer(mean, mean)
+    variance = np.diag(covariance)
+    varies = variance > 1e-12 * np.maximum(np.diag(matrix)[1:] / matrix[0, 0], 1e-300)
+    return mean, covariance, np.sqrt(np.where(varies, variance, 0.0))
 
 
-def fold_scores(rows: DataFrame, fit_chain: Callable[[DataFrame], PipelineModel], features: str, label: str,
-                grid: Sequence[Candidate], folds: int = 5, fold_col: str = "fold", parallelism: int = 5,
-                least_rows: int = 1) -> list[dict]:
-    """Per candidate and fold: rows fitted on, rows held out, held-out RMSE.
+def components(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Variances of the principal components of the scaled features, largest first, and their directions as columns.
+
+    Directions are over the features that vary.
+    """
+    _, covariance, deviation = deviations(matrix)
+    used = np.flatnonzero(deviation[:-1])
+    variance, vectors = np.linalg.eigh(covariance[np.ix_(used, used)] / np.outer(deviation[used], deviation[used]))
+    return np.maximum(variance[::-1], 0.0), vectors[:, ::-1]
+
+
+def stand_in_rows(mean: np.ndarray, covariance: np.ndarray) -> np.ndarray:
+    """Rows with exactly these means and covariances: two for each direction in which the columns vary."""
+    variance, vectors = np.linalg.eigh(covariance)
+    there = variance > 1e-13 * max(variance[-1], 1.0)
+    steps = (vectors[:, there] * np.sqrt(variance[there] * there.sum())).T
+    return np.vstack([mean + steps, mean - steps])
 
-    A fold without held-out rows, or with fewer than ``least_rows`` to fit on, has no RMSE.
 
-    Each running fold caches its transformed rows, so ``parallelism`` also
-    bounds the cache to that many folds' training rows at a time.
+def fit_residuals(spark: SparkSession, matrix: np.ndarray, grid: Sequence[Candidate], pca_k: int | None = None) -> list[np.ndarray]:
+    """One linear fit per candidate on the rows behind the moments, sharing fits between equivalent ones.
+
+    Each is given as (-intercept, -weights, 1), whose product with a row (1, features, label) is the row's residual.
     """
+    mean, covariance, deviation = deviations(matrix)
+    used = np.flatnonzero(deviation[:-1])
+    flat = np.concatenate([[-mean[-1]], np.zeros(len(mean) - 1), [1.0]])
+    if not deviation[-1] or not len(used):
+        return [flat] * len(grid)
+    both = np.append(used, len(mean) - 1)
+    rows = stand_in_rows(mean[both] / deviation[both], covariance[np.ix_(both, both)] / np.outer(deviation[both], deviation[both]))
+    turn = np.eye(len(used)) if pca_k is None else components(matrix)[1][:, :pca_k]
+    table = [(Vectors.dense(x), float(y)) for x, y in zip(rows[:, :-1] @ turn, rows[:, -1] * deviation[-1])]
+    data = spark.createDataFrame(table, ["features", "label"]).coalesce(1).persist()
+    fitted: dict[tuple, np.ndarray] = {}
+    try:
+        for c in grid:
+            if solver_key(c) not in fitted:
+                reg, alpha, iters = c
+                model = models.fit_linear(data, features="features", label="label", regParam=reg, elasticNetParam=alpha, maxIter=iters)
+                residual = flat.copy()
+                residual[used + 1] = -(turn @ model.coefficients.toArray()) / deviation[used]
+                residual[0] = -model.intercept
+                fitted[solver_key(c)] = residual
+    finally:
+        data.unpersist()
+    return [fitted[solver_key(c)] for c in grid]
+
+
+def fold_moments(rows: DataFrame, shape: Layout, folds: int = 5, fold_col: str = "fold") -> list[np.ndarray]:
+    """The moments of each fold's rows, all zero for a fold without rows."""
+    found = moments(rows.withColumn(fold_col, F.col(fold_col).cast("string")), shape, fold_col)
+    nothing = np.zeros((shape.width + 2, shape.width + 2))
+    return [found.get(str(f), nothing) for f in range(folds)]
+
+
+def fold_scores(spark: SparkSession, by_fold: Sequence[np.ndarray], grid: Sequence[Candidate], pca_k: int | None = None,
+                parallelism: int = 5, least_rows: int = 1) -> list[dict]:
+    """Per candidate and fold: rows fitted on, rows held out, held-out RMSE.
 
-    sizes = {r[fold_col]: r["count"] for r in rows.groupBy(fold_col).count().collect()}
+    A fold without held-out rows, or with fewer than ``least_rows`` to fit on, has no RMSE.
+    """
+    whole = sum(by_fold)
 
     def one(f: int) -> list[dict]:
-        n_valid = sizes.get(f, 0)
-        n_fit = sum(sizes.values()) - n_valid
-        rmse = held_out_rmse(f) if n_valid and n_fit >= least_rows else [None] * len(grid)
-        return [
-            {"grid_index": i, "fold": f, "n_fit": n_fit, "n_valid": n_valid, "rmse": rmse[i]}
-            for i in range(len(grid))
-        ]
-
-    def held_out_rmse(f: int) -> list[float]:
-        fit_rows = rows.where(F.col(fold_col) != f)
-        valid_rows = rows.where(F.col(fold_col) == f)
-        chain = fit_chain(fit_rows)
-        fit_data = chain.transform(fit_rows).select(features, label).persist()
-        valid_data = chain.transform(valid_rows).select(features, label).persist()
-        try:
-            return score_candidates(valid_data, fit_candidates(fit_data, features, label, grid), label)
-        finally:
-            fit_data.unpersist()
-            valid_data.unpersist()
-
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, folds))) as pool:
-        parts = list(pool.map(one, range(folds)))
+        held = by_fold[f]
+        n_valid, n_fit = round(held[0, 0]), round(whole[0, 0] - held[0, 0])
+        rmse: list[float | None] = [None] * len(grid)
+        if n_valid and n_fit >= least_rows:
+            fit_on = sum(m for g, m in enumerate(by_fold) if g != f)
+            rmse = [float(np.sqrt(max(r @ held @ r, 0.0) / n_valid)) for r in fit_residuals(spark, fit_on, grid, pca_k)]
+        return [{"grid_index": i, "fold": f, "n_fit": n_fit, "n_valid": n_valid, "rmse": rmse[i]} for i in range(len(grid))]
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(by_fold)))) as pool:
+        parts = list(pool.map(one, range(len(by_fold))))
     return sorted((r for p in parts for r in p), key=lambda r: (r["grid_index"], r["fold"]))
 
 

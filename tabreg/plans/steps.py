@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from tabreg.operators import features as feat
 from tabreg.operators import models
 from tabreg.operators.evaluation import metric_columns
+from tabreg.operators.moments import layout
 from tabreg.plans.data import with_folds
-from tabreg.operators.tuning import best_candidate, fold_scores, mean_scores, study_grid
-from tabreg.plans.fitting import fit_chain, pca_k_of
+from tabreg.operators.tuning import best_candidate, components, fold_moments, fold_scores, mean_scores, study_grid
+from tabreg.plans.fitting import choose_k, fit_chain
 from tabreg.spec import STUDY
 
 LEADERBOARD_SCHEMA = ("rank int, model string, rmse_train double, rmse_test double, mae_train double, "
@@ -133,15 +134,14 @@ def tune(train: DataFrame, mode: int = 2, seed: int = 7, folds: int = 5, paralle
     """Cross-validate the linear model over the study's 18-candidate grid.
 
     In mode 3 the number of components is chosen once on all training rows
-    (or given) and kept for every fold; each fold still fits its own chain.
+    (or given) and kept for every fold; each fold still gets its own components.
     """
     grid = study_grid()
-    rows = with_folds(train, seed, folds)
-    vec = feat.features_col(mode)
+    shape = layout(train, STUDY.dense_columns, STUDY.categorical, STUDY.label)
+    by_fold = fold_moments(with_folds(train, seed, folds), shape, folds)
     if mode == 3 and pca_k is None:
-        pca_k = pca_k_of(fit_chain(train, 3))
-    per_fold = fold_scores(rows, lambda df: fit_chain(df, mode, pca_k), vec, STUDY.label, grid,
-                           folds=folds, parallelism=parallelism, least_rows=feat.least_rows(mode))
+        pca_k = choose_k(list(components(sum(by_fold))[0]))[0]
+    per_fold = fold_scores(train.sparkSession, by_fold, grid, pca_k if mode == 3 else None, parallelism, feat.least_rows(mode))
     means = mean_scores(per_fold, grid)
     return Tuned(per_fold, means, best_candidate(means), mode=mode, pca_k=pca_k)
 

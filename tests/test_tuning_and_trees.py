@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import RegressionEvaluator
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 
 from tabreg.operators import features as feat
 from tabreg.operators.sampling import assign_folds
-from tabreg.operators.tuning import solver_key, study_grid
+from tabreg.operators.tuning import fold_scores, solver_key, stand_in_rows, study_grid
 from tabreg.plans import models as model_plans
 from tabreg.plans.data import complete_split
+from tabreg.plans.fitting import fit_chain
 from tabreg.plans.steps import tune
 from tabreg.spec import STUDY
 from tests.test_planted import planted
@@ -24,6 +26,40 @@ def test_solver_key_groups():
     assert len(study_grid()) == 18 and len(keys) == 12
 
 
+def test_stand_in_rows_have_the_given_moments():
+    x = np.random.default_rng(3).normal(size=(50, 4)) @ np.diag([1, 5, 0.1, 2]) + 3
+    x = np.column_stack([x, x[:, 0] + x[:, 1]])  # one column is the sum of two others
+    rows = stand_in_rows(x.mean(0), np.cov(x.T, bias=True))
+    assert len(rows) == 8
+    assert np.allclose(rows.mean(0), x.mean(0)) and np.allclose(np.cov(rows.T, bias=True), np.cov(x.T, bias=True))
+
+
+def test_folds_without_enough_or_varied_rows(spark):
+    def of(*rows):
+        return np.array(rows, dtype=float).reshape(-1, 3).T @ np.array(rows, dtype=float).reshape(-1, 3)
+
+    grid = study_grid()[:2]
+    alone = fold_scores(spark, [of((1, 2, 3)), np.zeros((3, 3))], grid)
+    assert all(r["rmse"] is None for r in alone)
+    constant = fold_scores(spark, [of((1, 2, 3), (1, 4, 3)), of((1, 5, 3), (1, 6, 4))], grid)
+    # The second fold is predicted from a constant label, 3.
+    assert [r["rmse"] for r in constant if r["fold"] == 1] == pytest.approx([0.5**0.5] * 2)
+
+
+def test_fold_on_principal_components_equals_a_fit_on_its_rows(spark, sf0001):
+    train = planted(spark, sf0001).where("split = 'train'")
+    rows = assign_folds(train, folds=5, seed=7, key=STUDY.key)
+    fit_on, held = rows.where("fold <> 2"), rows.where("fold = 2")
+    chain = fit_chain(fit_on, 3, pca_k=20)
+    data = chain.transform(fit_on).persist()
+    ours = {r["grid_index"]: r["rmse"] for r in tune(train, mode=3, seed=7, pca_k=20).per_fold if r["fold"] == 2}
+    for i in (0, 8, 16):
+        reg, mix, iters = study_grid()[i]
+        model = LinearRegression(featuresCol=feat.PROJECTED, labelCol=STUDY.label, regParam=reg, elasticNetParam=mix, maxIter=iters).fit(data)
+        assert ours[i] == pytest.approx(model.evaluate(chain.transform(held)).rootMeanSquaredError, rel=1e-9)
+    data.unpersist()
+
+
 def test_fold_loop_equals_cross_validator(spark, sf0001):
     train = planted(spark, sf0001).where("split = 'train'")
     tuned = tune(train, mode=2, seed=7)
