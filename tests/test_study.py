@@ -1,5 +1,6 @@
 """The whole study per run request, and resuming a study stopped part-way."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,6 +9,7 @@ from tabreg.operators import features
 from tabreg.operators.sampling import train_test_split
 from tabreg.plans import profile, study
 from tabreg.plans.data import complete, complete_records
+from tabreg.plans.fitting import fit_chain
 from tabreg.spec import STUDY
 
 
@@ -55,8 +57,30 @@ def test_many_levels_fit_unless_a_limit_is_asked_for(spark, sf001):
         features.fit_features(rows, STUDY, max_levels=1000)
 
 
-def test_gpa_study_rows(spark, sf0001):
-    out = study.gpa_study(spark, sf0001)
+@pytest.mark.parametrize("mode", [1, 3])
+def test_report_of_a_study(spark, sf0001, tmp_path, monkeypatch, mode):
+    # The report needs no comparison of models, which takes most of a study's time.
+    monkeypatch.setattr(study, "leaderboard", lambda *args, **kwargs: spark.range(1))
+    rows = few_complete_records(spark, sf0001, 60, 20)
+    _, tables = study.run_study(spark, rows, mode=mode, out_root=str(tmp_path))
+    report = study.report_rows(study.Outputs(spark, str(tmp_path)))
+    value = {(section, name or position): v for section, position, name, v in report}
+    train = tables["split_table"].where("split = 'train'")
+    chain = fit_chain(train, 2)
+    x = np.array([r[0].toArray() for r in chain.transform(train).select(features.SCALED).collect()])
+    shares = np.linalg.eigvalsh(np.cov(x.T))[::-1]
+    expected = np.cumsum(shares) / shares.sum()
+    assert [v for section, _, _, v in report if section == "scree"] == pytest.approx(expected.tolist())
+    assert value["pca_k", 1] == np.argmax(expected >= 0.95) + 1
+    gpa = [r["GPA"] for r in tables["split_table"].where("split = 'test'").collect()]
+    assert (value["ideal_line", "lo"], value["ideal_line", "hi"]) == (min(gpa), max(gpa))
+    assert value["metric", "r2_test"] == tables["tuned_metrics"].first()["r2_test"]
+    top = [(name, v) for section, _, name, v in report if section == "top_coefficient"]
+    assert len(top) == 10 and {name for name, _ in top} <= set(features.feature_names(chain, STUDY))
+
+
+def test_gpa_study_rows(spark, sf0001, tmp_path, monkeypatch):
+    out = study.gpa_study(spark, sf0001, root=str(tmp_path))
     args = profile.run_arguments(spark, sf0001)
     assert out.count() == args.where(F.col("status") == "ok").count()
     rows = out.collect()
@@ -67,6 +91,12 @@ def test_gpa_study_rows(spark, sf0001):
         if r["best_reg_param"] is not None:
             assert r["best_reg_param"] in (0.0, 0.01, 0.1) and r["best_max_iter"] in (50, 100)
             assert r["rmse_test"] > 0
+    monkeypatch.setattr(study, "tune", None)  # the report reads what the study stored
+    report = {(r["run_id"], r["name"]): r["value"] for r in study.study_report(spark, sf0001, root=str(tmp_path)).collect()}
+    assert {run for run, _ in report} == {r["run_id"] for r in rows if r["best_reg_param"] is not None}
+    for r in rows:
+        if r["best_reg_param"] is not None:
+            assert (report[r["run_id"], "reg_param"], report[r["run_id"], "rmse_test"]) == (r["best_reg_param"], r["rmse_test"])
 
 
 def test_restart_reuses_and_matches(spark, sf0001):
