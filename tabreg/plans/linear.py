@@ -12,8 +12,9 @@ from tabreg.operators import features as feat
 from tabreg.operators import models
 from tabreg.operators.evaluation import metric_columns, regression_metrics
 from tabreg.operators.explain import top_coefficients as rank_coefficients
+from tabreg.operators.tuning import fit_residuals
 from tabreg.plans.data import complete_records, records
-from tabreg.plans.fitting import coefficient_rows, complete_features, fit_features_on, in_sample, persisted, ridge
+from tabreg.plans.fitting import coefficient_rows, complete_features, fit_features_on, in_sample, ridge, vector_moments
 from tabreg.session import work_path
 from tabreg.sources.tables import write_table
 from tabreg.spec import STUDY
@@ -30,9 +31,8 @@ def ridge_fit(spark: SparkSession, folder: str) -> DataFrame:
 def glm_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Gaussian identity-link GLM with L2 penalty 0.1 on the same rows and vectors."""
     rows = complete_records(spark, folder)
-    with persisted(rows):
-        fitted = fit_features_on(rows, 1)
-        model = models.fit_glm(fitted.features.transform(rows), features=feat.RAW, label=STUDY.label)
+    fitted = fit_features_on(rows, 1)
+    model = models.fit_glm(fitted.features.transform(rows), features=feat.RAW, label=STUDY.label)
     return coefficient_rows(spark, model.intercept, model.coefficients.toArray(), fitted.names)
 
 
@@ -91,9 +91,8 @@ def metrics_by_school(spark: SparkSession, folder: str) -> DataFrame:
 def top_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     """Ten largest ridge coefficients in per-standard-deviation units, named."""
     rows = complete_records(spark, folder)
-    with persisted(rows):
-        fitted = fit_features_on(rows, 2)
-        model = models.fit_linear(fitted.features.transform(rows), features=feat.RAW, label=STUDY.label)
+    fitted = fit_features_on(rows, 2)
+    model = models.fit_linear(fitted.features.transform(rows), features=feat.RAW, label=STUDY.label)
     sd = fitted.scaler().std.toArray()
     scaled = [float(b) * float(s) for b, s in zip(model.coefficients.toArray(), sd)]
     return rank_coefficients(spark, scaled, fitted.names, k=10)
@@ -102,16 +101,19 @@ def top_coefficients(spark: SparkSession, folder: str) -> DataFrame:
 def grid_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     """Coefficients of every tuning-grid candidate fitted on all complete records (mode 2)."""
     fitted = complete_features(spark, folder, 2)
-    data = fitted.features.transform(fitted.rows).select(feat.SCALED, STUDY.label).persist()
-    try:
-        out = []
-        for i, (reg, alpha, iters) in enumerate(GRID):
-            m = models.fit_linear(data, features=feat.SCALED, label=STUDY.label,
-                                  regParam=reg, elasticNetParam=alpha, maxIter=iters)
-            out.append((i, reg, alpha, iters, "intercept", -1, None, float(m.intercept)))
-            out += [(i, reg, alpha, iters, "coefficient", j, fitted.names[j], float(c))
-                    for j, c in enumerate(m.coefficients.toArray())]
-    finally:
-        data.unpersist()
+    deviation = fitted.scaler().std.toArray()
+    penalised = [c for c in GRID if c[0]]
+    whole, centre = vector_moments(fitted.rows, fitted.features)
+    found = {c: (float(-r[0] + r[1:-1] @ centre), -r[1:-1] * deviation) for c, r in zip(penalised, fit_residuals(spark, whole, penalised))}
+    # Without a penalty, levels that add up to one leave the weights open; MLlib settles them from the rows.
+    data = fitted.features.transform(fitted.rows)
+    for iters in sorted({c[2] for c in GRID if not c[0]}):
+        model = models.fit_linear(data, features=feat.SCALED, label=STUDY.label, regParam=0.0, maxIter=iters)
+        found |= {c: (model.intercept, model.coefficients.toArray()) for c in GRID if not c[0] and c[2] == iters}
+    out = []
+    for i, c in enumerate(GRID):
+        intercept, weights = found[c]
+        out.append((i, *c, "intercept", -1, None, float(intercept)))
+        out += [(i, *c, "coefficient", j, fitted.names[j], float(w)) for j, w in enumerate(weights)]
     return spark.createDataFrame(out, "grid_index int, reg_param double, elastic_net_param double, max_iter int, "
                                       "term string, position int, feature string, coefficient double")
