@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from tabreg.operators import features as feat
 from tabreg.operators.evaluation import regression_metrics
+from tabreg.operators import models
 from tabreg.plans import linear
-from tabreg.plans.fitting import ridge
+from tabreg.plans.data import complete_records
+from tabreg.plans.fitting import fit_chain, ridge, stand_in_features, summarise
+from tabreg.spec import STUDY
 from tests.oracle import assert_same_rows, sql_frame
 
 
@@ -36,6 +39,17 @@ def test_ridge_matches_closed_form(spark, sf0001):
     assert abs(b_got.mean() - pred_ref.mean()) < 1e-6
 
 
+def test_a_few_rows_stand_in_for_all(spark, sf0001):
+    rows = complete_records(spark, sf0001)
+    known = summarise(rows)
+    for mode in (1, 2, 3):
+        chain = fit_chain(rows, mode, known=known)
+        few, vector = stand_in_features(spark, known, chain), feat.features_col(mode)
+        assert few.count() <= 2 * len(feat.feature_names(chain, STUDY)) + 2
+        a, b = (models.fit_linear(data, features=vector) for data in (few, chain.transform(rows)))
+        assert np.allclose(a.coefficients, b.coefficients, atol=1e-7) and abs(a.intercept - b.intercept) < 1e-6
+
+
 def test_glm_equals_ridge(spark, sf0001):
     r = {(x["term"], x["position"]): x["coefficient"] for x in linear.ridge_fit(spark, sf0001).collect()}
     g = {(x["term"], x["position"]): x["coefficient"] for x in linear.glm_fit(spark, sf0001).collect()}

@@ -4,7 +4,8 @@ import math
 
 from pyspark.sql import functions as F
 
-from tabreg.operators.sampling import ROW_KEY, sample_fraction, train_test_split, with_row_keys
+from tabreg.operators import sampling
+from tabreg.operators.sampling import ROW_KEY, numbered, sample_fraction, train_test_split, with_row_keys
 from tabreg.plans import prepare
 from tabreg.plans.data import records
 from tabreg.sources.tables import read_table
@@ -40,6 +41,19 @@ def test_repeated_rows_are_drawn_each_for_itself(spark):
     assert first.exceptAll(again).count() == 0
 
 
+def test_only_rows_with_repeated_keys_are_sorted(spark, monkeypatch):
+    # Made-up records, of which every tenth is loaded twice.
+    loads = F.when(F.col("id") % 10 == 0, F.array(F.lit("a"), F.lit("b"))).otherwise(F.array(F.lit("a")))
+    rows = spark.range(1000).select(F.col("id").alias("record_id"), F.explode(loads).alias("loaded_at"))
+    sorted_rows = []
+    monkeypatch.setattr(sampling, "numbered", lambda df, key: sorted_rows.append(df.count()) or numbered(df, key))
+    few = with_row_keys(rows, "record_id")
+    monkeypatch.setattr(sampling, "BROADCAST_KEYS", 99)
+    many = with_row_keys(rows, "record_id")
+    assert sorted_rows == [200, 1100]
+    assert few.count() == 1100 == few.select(ROW_KEY).distinct().count() and few.exceptAll(many).isEmpty()
+
+
 def test_split_share_within_bound(spark, sf001):
     rows = {r["split"]: r["n"] for r in prepare.split_sizes(spark, sf001).collect()}
     n = sum(rows.values())

@@ -11,7 +11,7 @@ from tabreg.operators import models, trees
 from tabreg.operators.trees import Growth, Inputs, blocks, boosted, with_thresholds
 from tabreg.plans.data import complete_split
 from tabreg.plans.fitting import fit_chain, fit_components, vector_moments
-from tabreg.plans.steps import Prepared, prepare
+from tabreg.plans.steps import Prepared, fit_models, prepare
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +48,13 @@ def test_many_blocks_give_the_trees_of_one(rows, monkeypatch):
         assert np.array_equal(a.column, b.column) and np.allclose(a.value, b.value)
 
 
+def test_a_leaderboard_codes_its_rows_once(spark, sf0001, monkeypatch):
+    coded = []
+    monkeypatch.setattr(trees, "blocks", lambda *args: coded.append(args) or blocks(*args))
+    fitted, _ = fit_models(prepare(*complete_split(spark, sf0001), 2), ("DecisionTree", "RandomForest", "Gradient-Boosted"))
+    assert len(fitted) == 3 and len(coded) == 1
+
+
 def test_a_level_without_a_code_goes_with_the_rest(spark, rows):
     model = models.gbt(INPUTS, "label", maxIter=5).fit(rows)
     odd = spark.createDataFrame([("new", 0.5, 1.0), (None, 0.5, 1.0)], "kind string, x double, y double")
