@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabreg.operators.sampling import by_repetition
 from tabreg.plans.data import records
 
 # A term ``YYYY-S1`` ends on 30 June of YYYY and ``YYYY-S2`` on 31 December.
@@ -17,21 +18,24 @@ TERM_END_MONTH = {"S1": 6, "S2": 12}
 LATE_MONTHS = 3
 
 
-def latest_loads(rows: DataFrame, *more: F.Column) -> DataFrame:
+def latest_loads(rows: DataFrame, with_count: bool = False) -> DataFrame:
     """One row per record_id: the latest load, and of loads at the same time the greatest by the columns in table order.
 
-    ``more`` are named aggregates over a record's loads. One shuffle by
-    record_id; each key holds only its own few loads.
+    ``with_count`` adds the number of a record's loads as ``n_loads``. Records
+    that were loaded once stay where they are; the others take one shuffle, in
+    which each key holds only its own few loads.
     """
+    once, several = by_repetition(rows, "record_id")
     others = [c for c in rows.columns if c != "record_id"]
     latest = F.max(F.struct("loaded_at", F.struct(*others).alias("row"))).alias("latest_")
-    found = rows.groupBy("record_id").agg(latest, *more)
-    return found.select("record_id", "latest_.row.*", *found.columns[2:])
+    found = several.groupBy("record_id").agg(latest, F.count(F.lit(1)).alias("n_loads")).select("record_id", "latest_.row.*", "n_loads")
+    every = once.withColumn("n_loads", F.lit(1).cast("bigint")).unionByName(found)
+    return every.select("record_id", *others, *(["n_loads"] if with_count else []))
 
 
 def latest_records(spark: SparkSession, folder: str) -> DataFrame:
     """One row per record_id, so corrections replace what they correct, with the number of its loads."""
-    return latest_loads(records(spark, folder), F.count(F.lit(1)).cast("bigint").alias("n_loads"))
+    return latest_loads(records(spark, folder), with_count=True)
 
 
 def term_end(term: F.Column) -> F.Column:

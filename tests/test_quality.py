@@ -1,4 +1,6 @@
+from tabreg.operators.sampling import by_repetition
 from tabreg.plans import quality
+from tabreg.plans.data import records
 from tests.oracle import assert_same_rows, sql_frame
 
 
@@ -18,3 +20,13 @@ def test_latest_records_against_pandas(spark, sf001):
 
 def test_late_loads_matches_sql(spark, sf001):
     assert_same_rows(quality.late_loads(spark, sf001), sql_frame(sf001, quality.LATE_LOADS_SQL), key=["school_code"])
+
+
+def test_records_loaded_once_stay_where_they_are(spark, sf0001, monkeypatch):
+    rows = records(spark, sf0001)
+    parts = []
+    monkeypatch.setattr(quality, "by_repetition", lambda *args: parts.append(by_repetition(*args)) or parts[0])
+    latest = quality.latest_loads(rows)
+    once, several = (part.count() for part in parts[0])
+    assert once + several == rows.count() and several < 0.1 * once
+    assert latest.count() == rows.select("record_id").distinct().count()
