@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tabreg.operators import sampling
 from tabreg.operators.sampling import ROW_KEY, numbered, sample_fraction, train_test_split, with_row_keys
+from tabreg.operators.tuning import spread
 from tabreg.plans import prepare
 from tabreg.plans.data import records
 from tabreg.sources.tables import read_table
@@ -94,3 +95,8 @@ def test_run_arguments_fallbacks(spark):
     assert got[5] == ("hdfs:///user/u1/d", 7, 3, "ok")
     for i in (4, 6, 7, 8):
         assert got[i][1:] == (None, None, "rejected")
+
+
+def test_parts_of_a_spread_table_grow_with_its_splits(spark):
+    one, several = (spread(spark.range(0, 100, 1, splits)).rdd.getNumPartitions() for splits in (1, 6))
+    assert several == 6 * one
