@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -10,6 +10,8 @@ from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabreg.operators.trees import TreeModel
+
 GROUP_ROWS = 50_000
 """About how many rows exchange values with each other."""
 
@@ -35,13 +37,28 @@ def shuffled_columns(rows: DataFrame, columns: Sequence[str], seed: int = 7) ->
     return dealt.groupBy("group_").applyInPandas(exchanged, ", ".join(fields))
 
 
+def tree_errors(mixed: DataFrame, model: TreeModel, columns: Sequence[str], label: str) -> DataFrame:
+    """``column`` and ``rmse_shuffled`` from rows with their shuffled values."""
+
+    def squares(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            others = {c: batch[f"shuffled_{c}"] for c in columns}
+            found = [(c, len(batch), float(((batch[label] - p) ** 2).sum())) for c, p in model.replaced(batch, others)]
+            yield pd.DataFrame(found, columns=["column", "n", "squares"])
+
+    sums = mixed.mapInPandas(squares, "column string, n long, squares double").groupBy("column")
+    return sums.agg(F.sqrt(F.sum("squares") / F.sum("n")).alias("rmse_shuffled"))
+
+
 def shuffled_errors(rows: DataFrame, model: Transformer, columns: Sequence[str], label: str, seed: int = 7) -> DataFrame:
     """``column`` and ``rmse_shuffled``: the error on the rows when only this column is shuffled.
 
     ``model`` turns rows into predictions. Every row is predicted once for each
-    column, in one job.
+    column, in one job. Trees over the columns themselves do so without a copy of the row for each column.
     """
     mixed = shuffled_columns(rows.select(*dict.fromkeys([*columns, label])), columns, seed)
+    if isinstance(model, TreeModel) and not model.inputs.vector:
+        return tree_errors(mixed, model, columns, label)
     each = mixed.withColumn("column_", F.explode(F.array(*map(F.lit, columns))))
     tried = each.select("column_", label, *[
         F.when(F.col("column_") == c, F.col(f"shuffled_{c}")).otherwise(F.col(c)).alias(c) for c in columns

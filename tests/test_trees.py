@@ -5,10 +5,13 @@ import pandas as pd
 import pytest
 from pyspark.ml.feature import PCA
 from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.sql import functions as F
 
 from tabreg.operators import features as feat
 from tabreg.operators import models, trees
-from tabreg.operators.trees import Growth, Inputs, blocks, boosted, with_thresholds
+from tabreg.operators.models import gbt
+from tabreg.operators.permutation import shuffled_errors
+from tabreg.operators.trees import Growth, Inputs, TreeModel, blocks, boosted, with_thresholds
 from tabreg.plans.data import complete_split
 from tabreg.plans.fitting import fit_chain, fit_components, vector_moments
 from tabreg.plans.steps import Prepared, fit_models, prepare
@@ -81,3 +84,21 @@ def test_trees_read_the_slots_of_mixed_columns(spark, sf0001):
     tree = prep.fit("DecisionTree")
     assert len(tree.inputs.thresholds) == 4
     assert tree.transform(prep.chain.transform(test)).where("prediction IS NULL").isEmpty()
+
+
+def test_shuffled_errors_of_trees_equal_those_of_predicting_every_row_anew(spark, monkeypatch):
+    rows = spark.range(2000).select(
+        (F.col("id") % 13).cast("double").alias("a"), (F.col("id") % 7).cast("int").alias("b"), F.lit(1).alias("same"),
+        F.when(F.col("id") % 3 == 0, "x").when(F.col("id") % 3 == 1, "y").alias("c"))
+    rows = rows.withColumn("GPA", F.col("a") + F.when(F.col("c") == "x", 5.0).otherwise(0.0) * F.col("b"))
+    model = gbt(Inputs((("c", ("x", "y")),), ("a", "b", "same")), maxIter=5).fit(rows)
+
+    class Opaque:
+        def transform(self, df):
+            return model.transform(df)
+
+    columns = ["c", "a", "b", "same"]
+    expected = {r["column"]: r["rmse_shuffled"] for r in shuffled_errors(rows, Opaque(), columns, "GPA").collect()}
+    monkeypatch.setattr(TreeModel, "_transform", None)
+    found = {r["column"]: r["rmse_shuffled"] for r in shuffled_errors(rows, model, columns, "GPA").collect()}
+    assert found == pytest.approx(expected, rel=1e-12) and found["same"] < min(found[c] for c in "abc")
