@@ -11,7 +11,9 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import functions as F
 
 from tabreg.operators import features as feat
+from tabreg.operators.moments import moments
 from tabreg.operators.sampling import assign_folds
+from tabreg.operators.trees import coded_rows
 from tabreg.operators.tuning import fold_scores, solver_key, stand_in_rows, study_grid
 from tabreg.plans import models as model_plans
 from tabreg.plans.data import complete_split
@@ -118,6 +120,16 @@ def test_mode_comparison_laws(spark, sf0001):
     assert rows[3]["n_features"] <= rows[1]["n_features"] == rows[2]["n_features"]
 
 
+def test_modes_one_and_two_share_the_rows_of_trees(spark, sf0001, monkeypatch):
+    copies = []
+    monkeypatch.setattr("tabreg.plans.steps.coded_rows", lambda *args: copies.append(1) or coded_rows(*args))
+    boards = model_plans.leaderboard_all_modes(spark, sf0001).collect()
+    assert len(copies) == 2 and len(boards) == 15
+    found = {(r["mode"], r["model"]): r["rmse_test"] for r in boards}
+    for name in ("LinearRegression", "DecisionTree", "RandomForest", "Gradient-Boosted"):
+        assert found[1, name] == pytest.approx(found[2, name], rel=1e-6)
+
+
 def test_leaderboard_laws(spark, sf0001):
     board = {r["model"]: r for r in model_plans.compare_models(spark, sf0001).collect()}
     assert sorted(r["rank"] for r in board.values()) == [1, 2, 3, 4, 5]
