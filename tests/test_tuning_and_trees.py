@@ -120,6 +120,12 @@ def test_mode_comparison_laws(spark, sf0001):
     assert rows[3]["n_features"] <= rows[1]["n_features"] == rows[2]["n_features"]
 
 
+def test_mode_comparison_sums_up_its_rows_once(spark, sf0001, monkeypatch):
+    passes = []
+    monkeypatch.setattr("tabreg.plans.fitting.moments", lambda *args: passes.append(1) or moments(*args))
+    assert model_plans.mode_comparison(spark, sf0001).count() == 3 and len(passes) == 1
+
+
 def test_modes_one_and_two_share_the_rows_of_trees(spark, sf0001, monkeypatch):
     copies = []
     monkeypatch.setattr("tabreg.plans.steps.coded_rows", lambda *args: copies.append(1) or coded_rows(*args))
