@@ -1,12 +1,15 @@
 """Laws of the tuned model's diagnostics and of the stream's prediction histogram."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tabreg.operators import distributions as dist
+from tabreg.operators import models
 from tabreg.plans import streams, tuning
 from tabreg.plans.data import complete_split
 from tabreg.plans.steps import refit, split_metric_row, tune
 from tabreg.plans.tuning import residual_rows
+from tabreg.spec import STUDY
 
 
 def test_tuned_model_laws(spark, sf0001):
@@ -30,6 +33,18 @@ def test_tuned_model_laws(spark, sf0001):
     assert 0.8 <= area <= 1.0
 
 
+def test_refit_reads_no_row_again(spark, sf0001):
+    train, _ = complete_split(spark, sf0001)
+    unreadable = train.withColumn(STUDY.label, F.raise_error(F.lit("read again")).cast("double"))
+    tuned = refit(tune(train, mode=2, seed=7), unreadable)
+    b = tuned.best
+    direct = models.fit_linear(tuned.chain.transform(train), features=tuned.vector, label=STUDY.label, regParam=b["reg_param"],
+                               elasticNetParam=b["elastic_net_param"], maxIter=b["max_iter"])
+    ours = tuned.transform(train).withColumnRenamed("prediction", "ours")
+    gap = direct.transform(ours).agg(F.max(F.abs(F.col("ours") - F.col("prediction")))).first()[0]
+    assert gap == pytest.approx(0, abs=1e-6)
+
+
 def test_tuned_coefficients_ranked(spark, sf0001):
     top = tuning.tuned_top_coefficients(spark, sf0001).orderBy("rank").collect()
     sizes = [abs(r["coefficient"]) for r in top]
