@@ -14,7 +14,9 @@ from tabreg.operators.evaluation import metric_columns, regression_metrics
 from tabreg.operators.explain import top_coefficients as rank_coefficients
 from tabreg.operators.tuning import fit_residuals
 from tabreg.plans.data import complete_records, records
-from tabreg.plans.fitting import coefficient_rows, complete_features, fit_features_on, in_sample, ridge, vector_moments
+from tabreg.plans.fitting import (
+    Fitted, coefficient_rows, complete_features, fit_chain, in_sample, ridge, stand_in_features, summarise, vector_moments,
+)
 from tabreg.session import work_path
 from tabreg.sources.tables import write_table
 from tabreg.spec import STUDY
@@ -31,8 +33,9 @@ def ridge_fit(spark: SparkSession, folder: str) -> DataFrame:
 def glm_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Gaussian identity-link GLM with L2 penalty 0.1 on the same rows and vectors."""
     rows = complete_records(spark, folder)
-    fitted = fit_features_on(rows, 1)
-    model = models.fit_glm(fitted.features.transform(rows), features=feat.RAW, label=STUDY.label)
+    known = summarise(rows)
+    fitted = Fitted(rows, fit_chain(rows, 1, known=known))
+    model = models.fit_glm(stand_in_features(spark, known, fitted.features), features=feat.RAW, label=STUDY.label)
     return coefficient_rows(spark, model.intercept, model.coefficients.toArray(), fitted.names)
 
 
@@ -90,12 +93,8 @@ def metrics_by_school(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     """Ten largest ridge coefficients in per-standard-deviation units, named."""
-    rows = complete_records(spark, folder)
-    fitted = fit_features_on(rows, 2)
-    model = models.fit_linear(fitted.features.transform(rows), features=feat.RAW, label=STUDY.label)
-    sd = fitted.scaler().std.toArray()
-    scaled = [float(b) * float(s) for b, s in zip(model.coefficients.toArray(), sd)]
-    return rank_coefficients(spark, scaled, fitted.names, k=10)
+    fitted = ridge(spark, folder, 2)
+    return rank_coefficients(spark, fitted.model.coefficients.toArray(), fitted.names, k=10)
 
 
 def grid_coefficients(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Ridge, GLM and metrics against closed forms."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tabreg.operators import features as feat
@@ -81,3 +82,11 @@ def test_predict_unlabelled_rows(spark, sf0001):
     out = linear.predict_unlabelled(spark, sf0001)
     assert out.where(F.col("prediction").isNull()).count() == 0
     assert out.columns == ["record_id", "student_id", "prediction"]
+
+
+@pytest.mark.parametrize("query", [linear.top_coefficients])
+def test_ridge_queries_fit_on_a_few_stand_in_rows(spark, sf0001, monkeypatch, query):
+    fitted_on, fit = [], models.fit_linear
+    monkeypatch.setattr(models, "fit_linear", lambda rows, **kw: fitted_on.append(rows.count()) or fit(rows, **kw))
+    assert query(spark, sf0001).count() >= 10
+    assert len(fitted_on) == 1 and fitted_on[0] < complete_records(spark, sf0001).count() / 2
