@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tabreg.operators import features as feat
 from tabreg.operators.evaluation import regression_metrics
 from tabreg.operators import models
-from tabreg.plans import linear
+from tabreg.plans import features, linear
 from tabreg.plans.data import complete_records
 from tabreg.plans.fitting import fit_chain, ridge, stand_in_features, summarise
 from tabreg.spec import STUDY
@@ -84,7 +84,7 @@ def test_predict_unlabelled_rows(spark, sf0001):
     assert out.columns == ["record_id", "student_id", "prediction"]
 
 
-@pytest.mark.parametrize("query", [linear.top_coefficients])
+@pytest.mark.parametrize("query", [linear.top_coefficients, features.pca_back_projection])
 def test_ridge_queries_fit_on_a_few_stand_in_rows(spark, sf0001, monkeypatch, query):
     fitted_on, fit = [], models.fit_linear
     monkeypatch.setattr(models, "fit_linear", lambda rows, **kw: fitted_on.append(rows.count()) or fit(rows, **kw))
