@@ -1,5 +1,7 @@
 """The whole study per run request, and resuming a study stopped part-way."""
 
+import threading
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -106,3 +108,14 @@ def test_restart_reuses_and_matches(spark, sf0001):
     reused = {r["step"] for r in rows if r["reused"]}
     assert {"sample", "counts", "schema_profile"} <= reused
     assert "leaderboard" not in reused
+
+
+def test_restarted_and_uninterrupted_study_run_side_by_side(spark, sf0001, monkeypatch):
+    both = threading.Barrier(2, timeout=60)
+
+    def run(spark, rows, fraction, seed, mode, out, stop_after=None):
+        if stop_after or "study_whole" in out.root:
+            both.wait()
+
+    monkeypatch.setattr(study, "study_run", run)
+    assert study.study_restart(spark, sf0001).count() == 0
