@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tabreg.operators import features as feat
 from tabreg.plans import features as feature_plans
+from tabreg.plans import fitting
 from tabreg.plans.data import complete_records
 from tabreg.plans.fitting import choose_k, complete_features
 from tabreg.spec import STUDY
@@ -36,6 +37,13 @@ def test_level_table_matches_indexer(spark, sf001):
         assert [v for v, _ in sorted(codes.items(), key=lambda kv: kv[1])] == list(labels)
 
 
+def test_raw_vectors_need_only_the_levels(spark, sf0001, monkeypatch):
+    rows = complete_records(spark, sf0001)
+    monkeypatch.setattr(fitting, "summarise", lambda *args: pytest.fail("sums of products were added up"))
+    found = feat.stage_of(fitting.fit_chain(rows, 1), feat.StringIndexerModel).labelsArray
+    assert [*map(list, found)] == [*map(list, feat.index_categories(rows, STUDY.categorical).labelsArray)]
+
+
 def test_scaling_is_not_centred(spark):
     df = spark.createDataFrame([(1.0, 5.0), (2.0, 5.0), (3.0, 5.0)], "x double, k double")
     vec = VectorAssembler(inputCols=["x", "k"], outputCol=feat.RAW).transform(df)
