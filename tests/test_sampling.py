@@ -5,7 +5,7 @@ import math
 from pyspark.sql import functions as F
 
 from tabreg.operators import sampling
-from tabreg.operators.sampling import ROW_KEY, numbered, sample_fraction, train_test_split, with_row_keys
+from tabreg.operators.sampling import ROW_KEY, by_repetition, numbered, sample_fraction, train_test_split, with_row_keys
 from tabreg.operators.tuning import spread
 from tabreg.plans import prepare
 from tabreg.plans.data import records
@@ -55,6 +55,14 @@ def test_only_rows_with_repeated_keys_are_sorted(spark, monkeypatch):
     assert few.count() == 1100 == few.select(ROW_KEY).distinct().count() and few.exceptAll(many).isEmpty()
 
 
+def test_keys_are_not_counted_again_when_rows_are_read(spark):
+    # Made-up records, of which every tenth is loaded twice.
+    rows = spark.range(100).select(F.explode(F.when(F.col("id") % 10 == 0, F.array("id", "id")).otherwise(F.array("id"))).alias("record_id"))
+    once, several = by_repetition(rows, "record_id")
+    assert (once.count(), several.count()) == (90, 20)
+    assert not any("Aggregate" in part._jdf.queryExecution().optimizedPlan().toString() for part in (once, several))
+
+
 def test_split_share_within_bound(spark, sf001):
     rows = {r["split"]: r["n"] for r in prepare.split_sizes(spark, sf001).collect()}
     n = sum(rows.values())
